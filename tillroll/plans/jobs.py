@@ -8,9 +8,22 @@ decides whether to show, write or count the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillroll.operators import audit, cleaning, explore, features, reports, sketches
-from tillroll.sources.raw_lines import load_raw_lines
+from pyspark.sql import functions as F
+
+from tillroll.operators import (
+    audit,
+    cleaning,
+    explore,
+    features,
+    metrics,
+    reports,
+    scaling,
+    segments,
+    sketches,
+    stored_models,
+)
+from tillroll.schema import FEATURES
+from tillroll.sources.raw_lines import load_raw_lines, read_table
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +176,79 @@ def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) ->
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_feature_quartiles(customer_features(spark, data_dir))
+
+
+# Scaling and stored segmentation models.
+
+def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scaling.robust_scale(customer_features(spark, data_dir))
+
+
+def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "saved_models")
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_models.scored_customers(customer_features(spark, data_dir), saved_models(spark, data_dir))
+
+
+def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scored(spark, data_dir).select("model_id", "CustomerID", "Cluster", "distance")
+
+
+def inertia(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_models.inertia(_scored(spark, data_dir), saved_models(spark, data_dir))
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _scored(spark, data_dir)
+    return scored.select(
+        F.col("model_id").alias("grp"), F.col("CustomerID").alias("id"), "vec", F.col("Cluster").alias("label")
+    ).checkpoint()
+
+
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.silhouette(_points(spark, data_dir)).select(F.col("grp").alias("model_id"), "silhouette")
+
+
+def silhouette_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.silhouette_sampled(_points(spark, data_dir)).select(
+        F.col("grp").alias("model_id"), "silhouette", "sampled"
+    )
+
+
+def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.davies_bouldin(_points(spark, data_dir), len(FEATURES)).select(
+        F.col("grp").alias("model_id"), "davies_bouldin"
+    )
+
+
+def calinski_harabasz(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.calinski_harabasz(_points(spark, data_dir), len(FEATURES)).select(
+        F.col("grp").alias("model_id"), "calinski_harabasz"
+    )
+
+
+def _means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.cluster_means(assign_clusters(spark, data_dir), customer_features(spark, data_dir))
+
+
+def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.cluster_profile(_means(spark, data_dir))
+
+
+def cluster_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.cluster_ranks(_means(spark, data_dir))
+
+
+def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = segments.segment_names(segments.cluster_ranks(_means(spark, data_dir)))
+    return segments.label_segments(assign_clusters(spark, data_dir), names)
+
+
+def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.segment_sizes(label_segments(spark, data_dir))
+
+
+def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.segment_monthly_revenue(clean_lines(spark, data_dir), label_segments(spark, data_dir))
