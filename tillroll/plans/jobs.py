@@ -15,6 +15,7 @@ from tillroll.operators import (
     cleaning,
     explore,
     features,
+    kmeans,
     metrics,
     reports,
     scaling,
@@ -22,7 +23,10 @@ from tillroll.operators import (
     sketches,
     stored_models,
 )
-from tillroll.schema import FEATURES
+from tillroll.config import checkpoint_root, work_dir
+from tillroll.plans import end_to_end, training
+from tillroll.schema import CLEAN_SCHEMA, FEATURES
+from tillroll.sources import sinks
 from tillroll.sources.raw_lines import load_raw_lines, read_table
 
 
@@ -202,6 +206,7 @@ def inertia(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored(spark, data_dir)
+    checkpoint_root(spark)
     return scored.select(
         F.col("model_id").alias("grp"), F.col("CustomerID").alias("id"), "vec", F.col("Cluster").alias("label")
     ).checkpoint()
@@ -252,3 +257,68 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_monthly_revenue(clean_lines(spark, data_dir), label_segments(spark, data_dir))
+
+
+# Fitting and training.
+
+def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return kmeans.kmeans_fit(robust_scale(spark, data_dir), k)
+
+
+def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    sweep, _, _ = kmeans.k_sweep(robust_scale(spark, data_dir))
+    return sweep
+
+
+def train_segmentation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = training.train_segmentation(customer_features(spark, data_dir))
+    training.save_model(result.model, work_dir(spark, "segmentation-model"))
+    return result.customers_clustered
+
+
+def persist_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save, reload the model in a new session and score the customers again."""
+    customers = customer_features(spark, data_dir)
+    result = training.train_segmentation(customers)
+    path = work_dir(spark, "segmentation-model")
+    training.save_model(result.model, path)
+    other = spark.newSession()
+    reloaded = training.load_model(other, path)
+    return training.score_with_model(customer_features(other, data_dir), reloaded)
+
+
+def segmentation_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    return end_to_end.run_segmentation(raw_lines(spark, data_dir), work_dir(spark, "segmentation"))
+
+
+# Sinks.
+
+def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write raw, clean, feature and segmented tables as CSV folders; read the clean one back."""
+    out = work_dir(spark, "csv-export")
+    raw = raw_lines(spark, data_dir)
+    clean = cleaning.clean_transactions(raw)
+    sinks.write_csv(raw, f"{out}/raw")
+    sinks.write_csv(clean, f"{out}/transactions")
+    sinks.write_csv(features.build_customer_features(clean, raw), f"{out}/customers")
+    return sinks.read_csv(spark, f"{out}/transactions", CLEAN_SCHEMA)
+
+
+def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace catalog tables ``transactions`` and ``customers``; report their sizes."""
+    raw = raw_lines(spark, data_dir)
+    clean = cleaning.clean_transactions(raw)
+    sinks.publish_table(clean, "transactions")
+    sinks.publish_table(features.build_customer_features(clean, raw), "customers")
+    rows = [
+        (name, spark.table(name).count(), len(spark.table(name).columns))
+        for name in ("transactions", "customers")
+    ]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
+
+
+def run_sql_text(spark: SparkSession, data_dir: str, text: str = reports.REPORT_SQL["risky_vips"]) -> DataFrame:
+    """Publish the tables, then run SQL text over them (by default the risky-VIP report)."""
+    publish_catalog_tables(spark, data_dir).collect()
+    return sinks.run_sql(spark, text)

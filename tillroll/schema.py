@@ -66,3 +66,5 @@ CUSTOMER_SCHEMA = T.StructType(
 )
 
 CLEAN_COLUMNS = REQUIRED_COLUMNS + ("Revenue",)
+
+CLEAN_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("Revenue", T.DoubleType(), True)])
