@@ -26,7 +26,7 @@ from tillroll.operators import (
 from tillroll.config import checkpoint_root, work_dir
 from tillroll.plans import end_to_end, training
 from tillroll.schema import CLEAN_SCHEMA, FEATURES
-from tillroll.sources import sinks
+from tillroll.sources import exports, sinks
 from tillroll.sources.raw_lines import load_raw_lines, read_table
 
 
@@ -322,3 +322,25 @@ def run_sql_text(spark: SparkSession, data_dir: str, text: str = reports.REPORT_
     """Publish the tables, then run SQL text over them (by default the risky-VIP report)."""
     publish_catalog_tables(spark, data_dir).collect()
     return sinks.run_sql(spark, text)
+
+
+# Landing export files.
+
+def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "export_files")
+
+
+def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.validate_export_files(export_files(spark, data_dir))
+
+
+def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.read_csv_exports(export_files(spark, data_dir))
+
+
+def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.read_workbook_exports(export_files(spark, data_dir))
+
+
+def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.load_transaction_files(export_files(spark, data_dir))
