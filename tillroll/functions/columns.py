@@ -49,20 +49,19 @@ def _micros_between(later: Column, earlier: Column) -> Column:
     return seconds * 1_000_000 + (frac * 1_000_000).cast("bigint")
 
 
-def round_half_away(c: Column | str, places: int) -> Column:
-    """Round a double to ``places`` decimals, halves away from zero.
+# Doubles are first fixed to nine decimals, which removes binary noise below that
+# place, so a value that is a decimal tie (8570.415) rounds as a tie.
+ROUNDING_DECIMAL = "decimal(38,9)"
 
-    Scaling first makes a value printed as ...5 round up the way it reads,
-    and agrees with SQL engines that round the scaled binary value.
-    """
-    factor = 10.0**places
-    return F.round(_col(c) * factor, 0) / factor
+
+def round_half_away(c: Column | str, places: int) -> Column:
+    """Round a double to ``places`` decimals, halves away from zero, as a decimal would."""
+    return F.round(_col(c).try_cast(ROUNDING_DECIMAL), places).cast("double")
 
 
 def round_half_even(c: Column | str, places: int) -> Column:
     """Round a double to ``places`` decimals with halves to even (banker's rounding)."""
-    factor = 10.0**places
-    return F.bround(_col(c) * factor, 0) / factor
+    return F.bround(_col(c).try_cast(ROUNDING_DECIMAL), places).cast("double")
 
 
 def year_month(ts: Column | str = "InvoiceDate") -> Column:

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import elapsed_days, is_cancelled
+from tillroll.functions.columns import elapsed_days, is_cancelled, round_half_even
 from tillroll.operators.cleaning import CLEAN_TRANSACTIONS_SQL, RAW_LINES_SQL
+from tillroll.operators.quantiles import exact_quantiles
 from tillroll.schema import CUSTOMER_COLUMNS
+from tillroll.schema import FEATURES as FEATURE_ORDER
 
 
 def _one_day() -> Column:
@@ -198,3 +200,60 @@ SELECT CustomerID,
          / count(DISTINCT InvoiceNo) AS CancellationRate
 FROM raw WHERE CustomerID IS NOT NULL AND InvoiceNo IS NOT NULL GROUP BY CustomerID
 """
+
+
+SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
+
+
+def feature_summary(customers: DataFrame, features: tuple[str, ...] = FEATURE_ORDER) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of each feature, 2 places, halves even.
+
+    One aggregate gives the moments and bounds, and exact interpolated quartiles come
+    from ``exact_quantiles``; only these 56 figures are assembled into the result.
+    """
+    stats = customers.agg(
+        *[
+            x
+            for f in features
+            for x in (
+                F.count(f).cast("double").alias(f"count_{f}"),
+                F.avg(F.col(f).cast("double")).alias(f"mean_{f}"),
+                F.stddev_samp(F.col(f).cast("double")).alias(f"std_{f}"),
+                F.min(F.col(f).cast("double")).alias(f"min_{f}"),
+                F.max(F.col(f).cast("double")).alias(f"max_{f}"),
+            )
+        ]
+    ).first()
+    q = exact_quantiles(customers, list(features), [0.25, 0.5, 0.75])
+    rows = []
+    for stat in SUMMARY_STATISTICS:
+        vals = []
+        for f in features:
+            if stat in ("25%", "50%", "75%"):
+                vals.append(q[f][("25%", "50%", "75%").index(stat)])
+            else:
+                vals.append(stats[f"{stat}_{f}"])
+        rows.append((stat, *[None if v is None else float(v) for v in vals]))
+    schema = "statistic string, " + ", ".join(f"{f} double" for f in features)
+    table = customers.sparkSession.createDataFrame(rows, schema)
+    return table.select("statistic", *[round_half_even(f, 2).alias(f) for f in features])
+
+
+_SUMMARY_ONE = """SELECT '{name}' AS statistic, {cols} FROM customers"""
+
+FEATURE_SUMMARY_SQL = "WITH customers AS (" + CUSTOMER_FEATURES_SQL + ")\n" + "\nUNION ALL\n".join(
+    _SUMMARY_ONE.format(
+        name=name,
+        cols=", ".join(f"CAST(round_even(CAST(({expr.format(f=f)}) AS DECIMAL(38,9)), 2) AS DOUBLE) AS {f}" for f in FEATURE_ORDER),
+    )
+    for name, expr in (
+        ("count", "count({f})::DOUBLE"),
+        ("mean", "avg({f}::DOUBLE)"),
+        ("std", "stddev_samp({f}::DOUBLE)"),
+        ("min", "min({f})::DOUBLE"),
+        ("25%", "quantile_cont({f}::DOUBLE, 0.25)"),
+        ("50%", "quantile_cont({f}::DOUBLE, 0.5)"),
+        ("75%", "quantile_cont({f}::DOUBLE, 0.75)"),
+        ("max", "max({f})::DOUBLE"),
+    )
+)

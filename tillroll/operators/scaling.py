@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.quantiles import DEFAULT_EXACT_LIMIT, exact_quantiles
 from tillroll.schema import FEATURES
 
 
@@ -25,20 +26,22 @@ def left_out_customers(customers: DataFrame, features: tuple[str, ...] = FEATURE
     return customers.where(~complete_rows(customers, features)).select("CustomerID")
 
 
-def fit_robust_scaler(customers: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
-    """One row: ``features``, ``scaler_center`` and ``scaler_scale`` arrays in model order."""
+def fit_robust_scaler(customers: DataFrame, features: tuple[str, ...] = FEATURES,
+                      exact_limit: int = DEFAULT_EXACT_LIMIT) -> DataFrame:
+    """One row: ``features``, ``scaler_center`` and ``scaler_scale`` arrays in model order.
+
+    Only the 21 quartile values reach the driver; they come back as a one-row table.
+    """
     rows = customers.where(complete_rows(customers, features))
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = rows.agg(*[F.percentile(F.col(f).cast("double"), probs).alias(f) for f in features])
-    return q.select(
-        F.array(*[F.lit(f) for f in features]).alias("features"),
-        F.array(*[F.col(f)[1] for f in features]).alias("scaler_center"),
-        F.array(
-            *[
-                F.when(F.col(f)[2] - F.col(f)[0] == 0, F.lit(1.0)).otherwise(F.col(f)[2] - F.col(f)[0])
-                for f in features
-            ]
-        ).alias("scaler_scale"),
+    q = exact_quantiles(rows, list(features), [0.25, 0.5, 0.75], exact_limit=exact_limit)
+    centre = [q[f][1] for f in features]
+    scale = [
+        1.0 if q[f][0] is None or q[f][2] - q[f][0] == 0 else q[f][2] - q[f][0]
+        for f in features
+    ]
+    return customers.sparkSession.createDataFrame(
+        [(list(features), centre, scale)],
+        "features array<string>, scaler_center array<double>, scaler_scale array<double>",
     )
 
 
@@ -54,13 +57,15 @@ def apply_scaler(customers: DataFrame, scaler: Column, features: tuple[str, ...]
     )
 
 
-def robust_scale(customers: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+def robust_scale(customers: DataFrame, features: tuple[str, ...] = FEATURES,
+                 exact_limit: int = DEFAULT_EXACT_LIMIT) -> DataFrame:
     """CustomerID and every feature replaced by (x - median) / IQR, complete rows only."""
-    scaler = fit_robust_scaler(customers, features).select(
-        F.struct("scaler_center", "scaler_scale")
-    ).scalar()
-    staged = customers.withColumn("__scaler", scaler)
-    return apply_scaler(staged, F.col("__scaler"), features)
+    fitted = fit_robust_scaler(customers, features, exact_limit).first()
+    constants = F.struct(
+        F.array(*[F.lit(float(v)) for v in fitted["scaler_center"]]).alias("scaler_center"),
+        F.array(*[F.lit(float(v)) for v in fitted["scaler_scale"]]).alias("scaler_scale"),
+    )
+    return apply_scaler(customers.withColumn("__scaler", constants), F.col("__scaler"), features)
 
 
 ROBUST_SCALE_SQL_TEMPLATE = """

@@ -55,7 +55,7 @@ _MEANS_LONG = " UNION ALL\n  ".join(
 CLUSTER_PROFILE_SQL = f"""
 WITH {SCALED_LONG_CTES}, {MEANS_CTE},
 ml AS ({_MEANS_LONG})
-SELECT model_id, Cluster, feature, mean, round_even(mean * 10, 0) / 10 AS mean_1dp,
+SELECT model_id, Cluster, feature, mean, CAST(round_even(CAST(mean AS DECIMAL(38,9)), 1) AS DOUBLE) AS mean_1dp,
        (mean - min(mean) OVER w) / (max(mean) OVER w - min(mean) OVER w + 1e-9) AS heat
 FROM ml WINDOW w AS (PARTITION BY model_id, feature)
 """

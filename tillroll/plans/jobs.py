@@ -344,3 +344,7 @@ def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.load_transaction_files(export_files(spark, data_dir))
+
+
+def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_summary(customer_features(spark, data_dir))
