@@ -1,8 +1,8 @@
 """Table writers: headed CSV folders, catalog tables, and SQL over the published tables.
 
 CSV output keeps every value readable back exactly: leading and trailing blanks are
-kept, null is written as an unquoted empty field while empty text is written as a
-quoted empty string, and timestamps carry their seconds and fraction.
+kept, null is written as ``\\N`` while empty text is written as a quoted empty
+string, and timestamps carry their seconds and fraction.
 """
 
 from __future__ import annotations
@@ -10,28 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+NULL_TOKEN = "\\N"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "multiLine": "true",
     "encoding": "UTF-8",
 }
+# Empty text is written as a quoted empty field and read back as empty text.
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headed CSV folder, replacing earlier content."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back with declared types."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
 def publish_table(df: DataFrame, name: str) -> None:
