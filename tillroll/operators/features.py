@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import elapsed_days, is_cancelled, round_half_even
-from tillroll.operators.cleaning import CLEAN_TRANSACTIONS_SQL, RAW_LINES_SQL
+from tillroll.operators.cleaning import CLEAN_TRANSACTIONS_SQL, RAW_LINES_SQL, valid_line
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.schema import CUSTOMER_COLUMNS
 from tillroll.schema import FEATURES as FEATURE_ORDER
@@ -23,9 +23,14 @@ def _one_day() -> Column:
     return F.make_dt_interval(F.lit(1))
 
 
-def reference_timestamp(clean: DataFrame) -> Column:
-    """Scalar subquery: the latest clean invoice time plus exactly 24 hours."""
-    return clean.select((F.max("InvoiceDate") + _one_day()).alias("reference_date")).scalar()
+def reference_timestamp(lines: DataFrame) -> Column:
+    """Scalar subquery: the latest invoice time of ``lines`` plus exactly 24 hours.
+
+    Pass the clean lines, or the raw lines filtered by ``valid_line()``: removing
+    repeats never changes a maximum, so the filtered raw scan gives the same date
+    without a second duplicate-removal shuffle.
+    """
+    return lines.select((F.max("InvoiceDate") + _one_day()).alias("reference_date")).scalar()
 
 
 def reference_date(clean: DataFrame) -> DataFrame:
@@ -122,11 +127,12 @@ def build_customer_features(clean: DataFrame, raw: DataFrame) -> DataFrame:
     agg = _customer_aggregates(clean)
     rate = cancellation_rate(raw)
     joined = agg.join(rate, "CustomerID", "left")
+    reference = reference_timestamp(raw.where(valid_line()))
     return joined.select(
         "CustomerID",
         "Frequency",
         "Monetary",
-        elapsed_days(reference_timestamp(clean), F.col("LastPurchase")).alias("Recency"),
+        elapsed_days(reference, F.col("LastPurchase")).alias("Recency"),
         (F.col("Monetary") / F.col("Frequency")).alias("AvgOrderValue"),
         "UniqueProducts",
         elapsed_days(F.col("LastPurchase"), F.col("FirstPurchase")).alias("ActiveDays"),

@@ -50,6 +50,12 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_customer_features(cleaning.clean_transactions(raw), raw)
 
 
+def materialized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table written once to the checkpoint folder, for jobs that read it several times."""
+    checkpoint_root(spark)
+    return customer_features(spark, data_dir).checkpoint()
+
+
 def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.reference_date(clean_lines(spark, data_dir))
 
@@ -163,7 +169,7 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.recency_histogram(customer_features(spark, data_dir))
+    return explore.recency_histogram(materialized_features(spark, data_dir))
 
 
 def rfm_log_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +177,7 @@ def rfm_log_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_pair_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.rfm_pair_distribution(customer_features(spark, data_dir))
+    return explore.rfm_pair_distribution(materialized_features(spark, data_dir))
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,15 +191,17 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scaling and stored segmentation models.
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scaling.robust_scale(customer_features(spark, data_dir))
+    return scaling.robust_scale(materialized_features(spark, data_dir))
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_models")
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_models.scored_customers(customer_features(spark, data_dir), saved_models(spark, data_dir))
+def _scored(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    if customers is None:
+        customers = customer_features(spark, data_dir)
+    return stored_models.scored_customers(customers, saved_models(spark, data_dir))
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +242,11 @@ def calinski_harabasz(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.cluster_means(assign_clusters(spark, data_dir), customer_features(spark, data_dir))
+def _means(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    if customers is None:
+        customers = materialized_features(spark, data_dir)
+    assigned = _scored(spark, data_dir, customers).select("model_id", "CustomerID", "Cluster")
+    return segments.cluster_means(assigned, customers)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,8 +258,10 @@ def cluster_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = segments.segment_names(segments.cluster_ranks(_means(spark, data_dir)))
-    return segments.label_segments(assign_clusters(spark, data_dir), names)
+    customers = materialized_features(spark, data_dir)
+    names = segments.segment_names(segments.cluster_ranks(_means(spark, data_dir, customers)))
+    assigned = _scored(spark, data_dir, customers).select("model_id", "CustomerID", "Cluster")
+    return segments.label_segments(assigned, names)
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +285,7 @@ def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_segmentation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = training.train_segmentation(customer_features(spark, data_dir))
+    result = training.train_segmentation(materialized_features(spark, data_dir))
     training.save_model(result.model, work_dir(spark, "segmentation-model"))
     return result.customers_clustered
 
@@ -347,4 +360,4 @@ def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.feature_summary(customer_features(spark, data_dir))
+    return features.feature_summary(materialized_features(spark, data_dir))
