@@ -2,11 +2,14 @@
 
 Materialisation points are chosen so that no expensive step runs twice: the clean
 lines and the customer table are written once under the output folder and every
-later step reads them back.
+later step reads them back.  Independent writes are submitted together from a
+small thread pool, so Spark schedules their jobs side by side.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from tillroll.operators import audit, cleaning, explore, features, reports
@@ -22,9 +25,11 @@ def run_segmentation(raw: DataFrame, out_dir: str, ks=range(2, 9), n_init: int =
     """
     spark = raw.sparkSession
     out = out_dir.rstrip("/")
-    audit.audit_raw_log(raw).write.mode("overwrite").parquet(f"{out}/audit")
-    cleaning.cleaning_funnel(raw).write.mode("overwrite").parquet(f"{out}/cleaning_funnel")
-    cleaning.clean_transactions(raw).write.mode("overwrite").parquet(f"{out}/transactions")
+    _write_all({
+        f"{out}/audit": audit.audit_raw_log(raw),
+        f"{out}/cleaning_funnel": cleaning.cleaning_funnel(raw),
+        f"{out}/transactions": cleaning.clean_transactions(raw),
+    })
     clean = spark.read.parquet(f"{out}/transactions").select(*CLEAN_COLUMNS)
     features.build_customer_features(clean, raw).write.mode("overwrite").parquet(f"{out}/customers")
     customers = spark.read.schema(CUSTOMER_SCHEMA).parquet(f"{out}/customers")
@@ -43,8 +48,7 @@ def run_segmentation(raw: DataFrame, out_dir: str, ks=range(2, 9), n_init: int =
         "recency_histogram": explore.recency_histogram(customers),
         "rfm_pair_distribution": explore.rfm_pair_distribution(customers),
     }
-    for name, table in report_tables.items():
-        table.write.mode("overwrite").parquet(f"{out}/reports/{name}")
+    _write_all({f"{out}/reports/{name}": table for name, table in report_tables.items()})
     result = training.train_segmentation(customers, ks=ks, n_init=n_init)
     result.sweep.write.mode("overwrite").parquet(f"{out}/k_sweep")
     result.scores.write.mode("overwrite").parquet(f"{out}/cluster_scores")
@@ -54,3 +58,10 @@ def run_segmentation(raw: DataFrame, out_dir: str, ks=range(2, 9), n_init: int =
     result.customers_clustered.write.mode("overwrite").parquet(f"{out}/customers_clustered")
     sinks.write_csv(result.customers_clustered, f"{out}/csv/customers_clustered")
     return spark.read.parquet(f"{out}/customers_clustered")
+
+
+def _write_all(tables: dict[str, DataFrame], threads: int = 4) -> None:
+    """Write each table to its folder as Parquet, replacing earlier output, several at a time."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for f in [pool.submit(df.write.mode("overwrite").parquet, path) for path, df in tables.items()]:
+            f.result()
