@@ -14,6 +14,7 @@ CASES = [
     (jobs.label_segments, sql.LABEL_SEGMENTS_SQL),
     (jobs.segment_sizes, sql.SEGMENT_SIZES_SQL),
     (jobs.segment_monthly_revenue, sql.SEGMENT_MONTHLY_REVENUE_SQL),
+    (jobs.segment_country_mix, sql.SEGMENT_COUNTRY_MIX_SQL),
     (jobs.silhouette, sql.SILHOUETTE_SQL),
     (jobs.davies_bouldin, sql.DAVIES_BOULDIN_SQL),
     (jobs.calinski_harabasz, sql.CALINSKI_HARABASZ_SQL),

@@ -166,3 +166,14 @@ SELECT b.model_id, CASE WHEN k >= 2 AND k <= n - 1 THEN
          CASE WHEN W = 0 THEN 1.0 ELSE (B / (k - 1)) / (W / (n - k)) END END AS calinski_harabasz
 FROM b JOIN w ON w.model_id = b.model_id
 """
+
+SEGMENT_COUNTRY_MIX_SQL = f"""
+WITH raw AS ({RAW_LINES_SQL}), clean AS ({CLEAN_TRANSACTIONS_SQL}),
+{SCALED_LONG_CTES}, {MEANS_CTE}, {RANKS_CTE}, {NAMES_CTE},
+pc AS (SELECT CustomerID, Country, sum(Revenue) AS Revenue FROM clean GROUP BY ALL),
+mix AS (SELECT l.model_id, l.Segment, pc.Country, sum(pc.Revenue) AS Revenue, CAST(count(*) AS BIGINT) AS Customers
+        FROM pc JOIN labelled l ON l.CustomerID = pc.CustomerID GROUP BY ALL)
+SELECT model_id, Segment, Country, Revenue, Customers,
+       Revenue / sum(Revenue) OVER (PARTITION BY model_id, Segment) AS RevenueShare
+FROM mix
+"""

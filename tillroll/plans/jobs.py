@@ -361,3 +361,8 @@ def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_summary(materialized_features(spark, data_dir))
+
+
+def segment_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each stored model's segments buy: revenue, customers and revenue share per country."""
+    return segments.segment_country_mix(clean_lines(spark, data_dir), label_segments(spark, data_dir))
