@@ -19,6 +19,22 @@ from tillroll.streaming.feed import conform_stream, read_landing
 from tillroll.streaming.upsert import batch_writer, read_latest
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_PROVIDER_SUFFIX = "HDFSBackedStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (local disk, off-heap) unless the session names a provider.
+
+    Exact duplicate removal holds one key per distinct line, which outgrows executor
+    heaps on large feeds.  A checkpoint keeps the provider it was started with.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current is None or current.endswith(_DEFAULT_PROVIDER_SUFFIX):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def _clean_stream(raw: DataFrame) -> DataFrame:
     """Clean lines of a conformed stream; a line seen before in any batch is dropped."""
     return (
@@ -29,6 +45,7 @@ def _clean_stream(raw: DataFrame) -> DataFrame:
 
 
 def _run_upsert(agg: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    use_disk_backed_state(agg.sparkSession)
     q = (
         agg.writeStream.outputMode("update")
         .foreachBatch(batch_writer(out_dir))
@@ -42,6 +59,7 @@ def _run_upsert(agg: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
 def stream_clean_lines(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        files_per_batch: int = 1) -> DataFrame:
     """Append each micro-batch's new clean lines to a Parquet table; return the table."""
+    use_disk_backed_state(spark)
     raw = conform_stream(read_landing(spark, landing_dir, files_per_batch))
     q = (
         _clean_stream(raw)
