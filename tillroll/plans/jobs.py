@@ -322,8 +322,9 @@ def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace catalog tables ``transactions`` and ``customers``; report their sizes."""
     raw = raw_lines(spark, data_dir)
     clean = cleaning.clean_transactions(raw)
-    sinks.publish_table(clean, "transactions")
-    sinks.publish_table(features.build_customer_features(clean, raw), "customers")
+    base = work_dir(spark, "catalog")
+    sinks.publish_table(clean, "transactions", f"{base}/transactions")
+    sinks.publish_table(features.build_customer_features(clean, raw), "customers", f"{base}/customers")
     rows = [
         (name, spark.table(name).count(), len(spark.table(name).columns))
         for name in ("transactions", "customers")
@@ -366,3 +367,14 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each stored model's segments buy: revenue, customers and revenue share per country."""
     return segments.segment_country_mix(clean_lines(spark, data_dir), label_segments(spark, data_dir))
+
+
+# DuckDB text of the published table sizes, used to test ``publish_catalog_tables``.
+PUBLISHED_TABLE_SIZES_SQL = f"""
+WITH raw AS ({cleaning.RAW_LINES_SQL}), clean AS ({cleaning.CLEAN_TRANSACTIONS_SQL}),
+customers AS ({features.CUSTOMER_FEATURES_SQL})
+SELECT 'transactions' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(9 AS INTEGER) AS column_count
+FROM clean
+UNION ALL
+SELECT 'customers', CAST(count(*) AS BIGINT), CAST(8 AS INTEGER) FROM customers
+"""

@@ -38,9 +38,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
-def publish_table(df: DataFrame, name: str) -> None:
-    """Replace catalog table ``name`` with the rows of ``df``."""
-    df.write.mode("overwrite").saveAsTable(name)
+def publish_table(df: DataFrame, name: str, path: str | None = None) -> None:
+    """Replace catalog table ``name`` with the rows of ``df``.
+
+    With ``path`` the table's files live there (an external table), which avoids
+    clashing with files a different session's catalog left in the warehouse folder.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
 
 
 def run_sql(spark: SparkSession, text: str) -> DataFrame:
