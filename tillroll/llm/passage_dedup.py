@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def _sample(words: np.ndarray) -> list[str]:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, limit=4 << 20):
         texts = batch.column("text").to_pylist()
         words = [t.split() for t in texts]  # on bytes: ASCII white space only
         phrases = [list(dict.fromkeys(_sample(_hashes(w)))) for w in words]
@@ -85,8 +86,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and start of each window that holds a recurring phrase."""
-    for batch in slices(batches):
+    """Hashes of the distinct windows of each document that hold a recurring phrase."""
+    for batch in slices(batches, limit=4 << 20):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for phrase in set(batch.column("phrases").flatten().to_pylist()):
             automaton.add_word(phrase)
@@ -101,18 +102,17 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(edges, np.maximum(starts - (_STARTS - 1), 0), 1)
             np.add.at(edges, starts + 1, -1)
             held = np.flatnonzero(np.cumsum(edges)[:max(0, len(words) - WINDOW + 1)])
-            found.append((held, _runs(words, WINDOW)[held] if len(held) else np.empty(0, np.uint64)))
-            sizes.append(len(held))
+            found.append(np.unique(_runs(words, WINDOW)[held]) if len(held) else np.empty(0, np.uint64))
+            sizes.append(len(found[-1]))
         ids = [pa.array(np.repeat(batch.column(c).to_numpy(zero_copy_only=False), sizes)) for c in ("doc_id", "text_hash")]
-        starts, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
-        out = pa.RecordBatch.from_arrays([*ids, pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64))], ["doc_id", "text_hash", "start", "window"])
+        out = pa.RecordBatch.from_arrays([*ids, pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "text_hash", "window"])
         yield from (out.slice(i, 100_000) for i in range(0, out.num_rows, 100_000))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash and ``starts``: windows of 50 words that also start in a smaller doc_id.
+    """doc_id, text_hash and ``windows``: hashes of its 50 words in a row that also start in a smaller doc_id.
 
-    For a text that a smaller doc_id has as a whole, ``starts`` is null: all windows are repeated.
+    For a text that a smaller doc_id has as a whole, ``windows`` is null: all are repeated.
     ``docs`` has doc_id, text as bytes and text_hash.
     """
     sketches = docs.mapInArrow(_sketch, "doc_id long, text_hash long, n_words int, text_key binary, phrases array<string>").where(F.col("n_words") >= WINDOW).checkpoint()
@@ -120,11 +120,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     sampled = first.select("doc_id", "text_hash", F.explode("phrases").alias("phrase"))
     recurring = sampled.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase")
     wanted = sampled.join(recurring, "phrase").groupBy("doc_id", "text_hash").agg(F.collect_list("phrase").alias("phrases"))
-    windows = docs.join(wanted, ["doc_id", "text_hash"]).mapInArrow(_locate, "doc_id long, text_hash long, start int, window long").checkpoint()
+    windows = docs.join(wanted, ["doc_id", "text_hash"]).mapInArrow(_locate, "doc_id long, text_hash long, window long").checkpoint()
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").drop("latest")
-    parts = windows.join(earliest, "window").where("doc_id > earliest").groupBy("doc_id", "text_hash").agg(F.collect_list("start").alias("starts"))
+    parts = windows.join(earliest, "window").where("doc_id > earliest").groupBy("doc_id", "text_hash").agg(F.collect_list("window").alias("windows"))
     copies = sketches.select("doc_id", "text_hash", "text_key").join(first.select("text_key", F.col("doc_id").alias("earliest")), "text_key").where("doc_id > earliest")
-    return parts.unionByName(copies.select("doc_id", "text_hash", F.lit(None).cast("array<int>").alias("starts")).distinct())
+    return parts.unionByName(copies.select("doc_id", "text_hash", F.lit(None).cast("array<long>").alias("windows")).distinct())
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -141,15 +141,17 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     marked = docs.join(repeated_windows(docs).withColumn("marked", F.lit(True)), ["doc_id", "text_hash"], "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=4 << 20):
             texts, counts, removed = [], [], []
-            for text, starts, hit in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "marked")), strict=True):
+            repeated, ends = batch.column("windows").flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(batch.column("windows")), 0))
+            for text, hit, end, before in zip(batch.column("text").to_pylist(), batch.column("marked").to_pylist(), ends, [0, *ends[:-1]], strict=True):
                 words = text.split()
                 counts.append(len(words))
-                if hit and starts is None:
+                if hit and before == end:
                     words = []
                 elif hit:
-                    begin = np.bincount(starts, minlength=len(words))
+                    begin = np.zeros(len(words), np.int64)
+                    begin[:len(words) - WINDOW + 1] = np.isin(_runs(_hashes(words), WINDOW).view(np.int64), repeated[before:end])
                     covered = np.cumsum(begin)
                     covered[WINDOW:] -= covered[:-WINDOW].copy()  # windows that began at most 49 words before
                     words = [w for w, n in zip(words, covered.tolist(), strict=True) if not n]
