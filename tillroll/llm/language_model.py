@@ -108,6 +108,9 @@ class ContextTree:
 
     nodes: list[np.ndarray]
     ones: list[np.ndarray]
+    seen: np.ndarray | None = None
+    """Coded bytes that the deepest contexts have seen, sorted, and their log10 probabilities."""
+    fits: np.ndarray | None = None
 
     @classmethod
     def build(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
@@ -140,14 +143,22 @@ class ContextTree:
             estimate = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1.0)
             final.append(said + left * estimate)
             said, left = said + left * weight[d] * estimate, left * (1 - weight[d])
-        return cls(nodes, final)
+        tree, seen = cls(nodes, final), np.sort(levels[-1][0])
+        return cls(nodes, final, seen, tree._walk(seen))
 
     @staticmethod
     def _shorter(nodes: np.ndarray, depth: int) -> np.ndarray:
         return nodes & ((1 << 8 * (depth + 1)) - 1)
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probability of each coded byte; each decision stops at the longest context known."""
+        """Log10 probability of each coded byte."""
+        at = np.minimum(np.searchsorted(self.seen, codes), len(self.seen) - 1)
+        total, new = self.fits[at], np.flatnonzero(self.seen[at] != codes)
+        total[new] = self._walk(codes[new])
+        return total
+
+    def _walk(self, codes: np.ndarray) -> np.ndarray:
+        """The same, decision by decision, each one at the longest context known."""
         total = np.zeros(len(codes))
         for k in range(8):
             node, bit = (codes >> 8 << 8) | 1 << k | (codes & 255) >> (8 - k), codes >> (7 - k) & 1
@@ -206,7 +217,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     probability 1/256.  Rows are scored one by one, repeated ones too; other columns are not used.
     """
     checkpoint_root(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((model.tree and (model.tree.nodes, model.tree.ones), *model.common))
+    shared = docs.sparkSession.sparkContext.broadcast((model.tree and (model.tree.nodes, model.tree.ones, model.tree.seen, model.tree.fits), *model.common))
     total = model.tokens + model.distinct + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
