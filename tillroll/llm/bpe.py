@@ -2,7 +2,7 @@
 
 BPE has a useful property: the encoding of any prefix of a word is known from its last
 token alone, because what stands before that token is itself the encoding of a shorter
-prefix.  The distinct words of a slice of text go into a trie, and a depth-first walk
+prefix.  The distinct words of a slice of text form a trie, and a depth-first walk
 gives each trie node its last token: the one token that ends there and can stand next to
 the last token of the node where it begins.  Prefixes that words share are worked out once,
 and no merge loop runs.
@@ -10,14 +10,16 @@ and no merge loop runs.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -34,8 +36,6 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Stretches whose ids a task remembers; beyond it the memory starts afresh.
 REMEMBERED = 300_000
-_WORD = -1
-_BYTE = [bytes([b]) for b in range(256)]
 
 
 def _byte_letters() -> dict[str, int]:
@@ -111,28 +111,25 @@ class Vocabulary:
             known = self._adjacent[pair] = self._stay_apart(left, right)
         return known
 
-    def encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
-        """Token ids of each distinct word."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for byte in word.encode():
-                child = node.get(byte)
-                if child is None:
-                    child = node[byte] = {}
-                node = child
-            node[_WORD] = word
+    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+        """Token ids of each distinct word.
+
+        In sorted order the words are the paths of their trie, depth first: what a word has in
+        common with the one before is the node where their paths part.
+        """
         found: dict[str, tuple[int, ...]] = {}
         token_of, adjacent, longest = self.by_bytes.get, self._adjacent, self.longest
-        last = [-1]  # at each depth of the current path, the last token of the encoding up to there
-        stack = [(0, b"", trie)]
-        while stack:
-            depth, tail, node = stack.pop()  # tail: the path's last bytes, as many as a token can have
-            if depth:
-                del last[depth:]
-                cut = depth - len(tail)
-                for start in range(cut, depth):
-                    token = token_of(tail[start - cut:])
+        path, last = b"", [-1]  # last: at each depth of the path, the last token of the encoding up to there
+        for code, word in sorted((w.encode(), w) for w in words):
+            depth = 0
+            for a, b in zip(path, code):
+                if a != b:
+                    break
+                depth += 1
+            del last[depth + 1:]
+            for end in range(depth + 1, len(code) + 1):
+                for start in range(end - longest if end > longest else 0, end):
+                    token = token_of(code[start:end])
                     if token is not None:
                         if not start:
                             break
@@ -140,11 +137,8 @@ class Vocabulary:
                         if fits or fits is None and self.adjacent(last[start], token):
                             break
                 last.append(token)
-            for key, child in node.items():
-                if key == _WORD:
-                    found[child] = self._trace(last)
-                else:
-                    stack.append((depth + 1, (tail + _BYTE[key])[-longest:], child))
+            found[word] = self._trace(last)
+            path = code
         return found
 
     def _trace(self, last: list[int]) -> tuple[int, ...]:
@@ -160,6 +154,7 @@ def _encoder(vocabulary: Vocabulary):
     split = regex.compile(SPLIT).findall
     special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
     known: dict[str, tuple[int, ...]] = {}
+    words: dict[str, tuple[int, ...]] = {}
 
     def stretches(text: str) -> list[str]:
         if special is None or not special.search(text):
@@ -168,12 +163,20 @@ def _encoder(vocabulary: Vocabulary):
         return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else _STRETCH.findall(part))]
 
     def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        gc.disable()  # many small tuples and no cycles
+        try:
+            return encode_rows(texts)
+        finally:
+            gc.enable()
+
+    def encode_rows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         rows = [stretches(t or "") for t in texts]
         if len(known) > REMEMBERED:
             known.clear()
+            words.clear()
         known.update({s: (i,) for s, i in vocabulary.special.items()})
         new = {s: split(s) for s in set(chain.from_iterable(rows)).difference(known)}
-        words = vocabulary.encode_words(list(set(chain.from_iterable(new.values()))))
+        words.update(vocabulary.encode_words(set(chain.from_iterable(new.values())).difference(words)))
         known.update({s: words[w[0]] if len(w) == 1 else tuple(chain.from_iterable(map(words.__getitem__, w))) for s, w in new.items()})
         ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, row)), np.int32) for row in rows]
         return np.concatenate([np.empty(0, np.int32), *ids]), np.array([len(i) for i in ids])
@@ -214,7 +217,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: s
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [None if row is None else b"".join(map(token, row)).decode("utf-8", "replace") for row in part.column(ids).to_pylist()]
+                column = part.column(ids)
+                flat, ends = column.flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(column), 0)).tolist()
+                texts = [b"".join(map(token, flat[a:b])).decode("utf-8", "replace") if real else None for a, b, real in zip([0, *ends], ends, column.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(text, T.StringType())]))
