@@ -35,7 +35,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the run of other characters after it: no token crosses the end of one.
 _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Stretches whose ids a task remembers; beyond it the memory starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def _byte_letters() -> dict[str, int]:

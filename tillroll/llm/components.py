@@ -12,7 +12,7 @@ def _towards_smallest(links: DataFrame) -> DataFrame:
     """One round: every node's larger neighbours, then its smaller ones, link to the smallest of them."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
     least = larger.groupBy("a").agg(F.min("b").alias("least"))
     smaller = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
     but for the smallest of each component.  Rounds are written to the checkpoint folder.
     """
     checkpoint_root(links.sparkSession)
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         links = _towards_smallest(links).checkpoint()
