@@ -25,7 +25,7 @@ from ..config import checkpoint_root
 from .batches import slices
 
 SPACE = " \t\n\x0b\x0c\r"
-_FOUND = T.StructType.fromDDL("h1 long, h2 long, doc_id long, text_key long, line int, docs int")
+_FOUND = "h1 long, h2 long, doc_id long, text_key long, line int, docs int"
 _OUT_ROWS = 20_000
 
 
@@ -85,7 +85,7 @@ def _shared(min_docs: int):
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.int64()] * 4 + [pa.int32()] * 2
     columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], _FOUND.names)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["h1", "h2", "doc_id", "text_key", "line", "docs"])
 
 
 def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

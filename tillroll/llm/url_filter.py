@@ -103,6 +103,7 @@ def _ratios(labelled: DataFrame) -> DataFrame:
 def _threshold(scored: DataFrame) -> float:
     """The score below which the share of blocked addresses exceeds that of allowed ones by most.
 
+    It lies halfway to the next higher score that an address has.
     Where either kind is missing there is nothing to calibrate, and no address is below it.
     """
     steps = scored.where("verdict is not null").groupBy(F.floor(F.col("score") / STEP).alias("step")).agg(
@@ -111,8 +112,9 @@ def _threshold(scored: DataFrame) -> float:
     # At most a few thousand steps, whatever the number of addresses.
     up_to, every = Window.orderBy("step"), Window.partitionBy()
     share = {v: F.sum(v).over(up_to) / F.nullif(F.sum(v).over(every), F.lit(0)) for v in ("allow", "block")}
-    best = steps.select("step", (share["block"] - share["allow"]).alias("gain")).where("gain > 0").orderBy(F.desc("gain"), "step").first()
-    return (best["step"] + 1) * STEP if best else float("-inf")
+    following = F.coalesce(F.lead("step").over(up_to), F.col("step") + 1)
+    best = steps.select("step", following.alias("next"), (share["block"] - share["allow"]).alias("gain")).where("gain > 0").orderBy(F.desc("gain"), "step").first()
+    return (best["step"] + 1 + best["next"]) / 2 * STEP if best else float("-inf")
 
 
 def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
