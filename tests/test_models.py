@@ -66,3 +66,10 @@ def test_segment_rules(spark, profile, expected):
     )
     names = segments.segment_names(segments.cluster_ranks(means)).orderBy("Cluster").collect()
     assert [r.Segment for r in names] == expected
+
+
+def test_silhouette_with_a_cluster_on_a_point(spark):
+    """Worked out by hand: the mean distance to the third cluster is 0 for one point of the first."""
+    rows = [(1, "a", [0.0], 0), (1, "b", [1.0], 0), (1, "c", [5.0], 1), (1, "d", [6.0], 1), (1, "e", [0.0], 2), (1, "f", [0.0], 2)]
+    got = metrics.silhouette(spark.createDataFrame(rows, metrics.POINT_SCHEMA), block_size=2).first()["silhouette"]
+    assert got == pytest.approx((-1 + 0 + 3.5 / 4.5 + 4.5 / 5.5 + 1 + 1) / 6)

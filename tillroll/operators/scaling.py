@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.quantiles import DEFAULT_EXACT_LIMIT, exact_quantiles
+from tillroll.operators.quantiles import exact_quantiles
 from tillroll.schema import FEATURES
 
 
@@ -26,14 +26,13 @@ def left_out_customers(customers: DataFrame, features: tuple[str, ...] = FEATURE
     return customers.where(~complete_rows(customers, features)).select("CustomerID")
 
 
-def fit_robust_scaler(customers: DataFrame, features: tuple[str, ...] = FEATURES,
-                      exact_limit: int = DEFAULT_EXACT_LIMIT) -> DataFrame:
+def fit_robust_scaler(customers: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
     """One row: ``features``, ``scaler_center`` and ``scaler_scale`` arrays in model order.
 
     Only the 21 quartile values reach the driver; they come back as a one-row table.
     """
     rows = customers.where(complete_rows(customers, features))
-    q = exact_quantiles(rows, list(features), [0.25, 0.5, 0.75], exact_limit=exact_limit)
+    q = exact_quantiles(rows, list(features), [0.25, 0.5, 0.75])
     centre = [q[f][1] for f in features]
     scale = [
         1.0 if q[f][0] is None or q[f][2] - q[f][0] == 0 else q[f][2] - q[f][0]
@@ -57,10 +56,9 @@ def apply_scaler(customers: DataFrame, scaler: Column, features: tuple[str, ...]
     )
 
 
-def robust_scale(customers: DataFrame, features: tuple[str, ...] = FEATURES,
-                 exact_limit: int = DEFAULT_EXACT_LIMIT) -> DataFrame:
+def robust_scale(customers: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
     """CustomerID and every feature replaced by (x - median) / IQR, complete rows only."""
-    fitted = fit_robust_scaler(customers, features, exact_limit).first()
+    fitted = fit_robust_scaler(customers, features).first()
     constants = F.struct(
         F.array(*[F.lit(float(v)) for v in fitted["scaler_center"]]).alias("scaler_center"),
         F.array(*[F.lit(float(v)) for v in fitted["scaler_scale"]]).alias("scaler_scale"),
