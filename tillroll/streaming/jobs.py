@@ -57,7 +57,7 @@ def _run_upsert(agg: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
 
 
 def stream_clean_lines(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Append each micro-batch's new clean lines to a Parquet table; return the table."""
     use_disk_backed_state(spark)
     raw = conform_stream(read_landing(spark, landing_dir, files_per_batch))
@@ -75,7 +75,7 @@ def stream_clean_lines(spark: SparkSession, landing_dir: str, out_dir: str, chec
 
 
 def stream_monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Revenue per invoice month; late lines update months already written."""
     clean = _clean_stream(conform_stream(read_landing(spark, landing_dir, files_per_batch)))
     agg = (
@@ -88,7 +88,7 @@ def stream_monthly_revenue(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def stream_daily_orders(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Orders, revenue and customers per invoice day over clean lines.
 
     Distinct counts come from first sightings: a (day, invoice) or (day, customer)
@@ -115,7 +115,7 @@ def stream_daily_orders(spark: SparkSession, landing_dir: str, out_dir: str, che
 
 
 def stream_ingest_monitor(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Per landing day: raw lines and the dirt cleaning will remove."""
     raw = conform_stream(read_landing(spark, landing_dir, files_per_batch))
     agg = raw.groupBy(F.to_date("ingested_at").alias("ingest_day")).agg(
@@ -193,7 +193,7 @@ def customer_table(state: DataFrame) -> DataFrame:
 
 
 def stream_customer_features(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Keep per-customer state current as lines land; return the finished feature table."""
     raw = conform_stream(read_landing(spark, landing_dir, files_per_batch))
     _run_upsert(_customer_state(raw), out_dir, checkpoint_dir)
