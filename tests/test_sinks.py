@@ -20,3 +20,9 @@ def test_csv_round_trip(spark, tmp_path):
     sinks.write_csv(df, path)
     back = sinks.read_csv(spark, path, CLEAN_SCHEMA)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_text_like_the_null_token_survives(spark, tmp_path):
+    df = spark.createDataFrame([("\\N",), ("\\\\N",), ("\\",), ("",), (None,), ('a"b\\',)], "t string")
+    sinks.write_csv(df, str(tmp_path / "t"))
+    assert sorted(map(str, df.collect())) == sorted(map(str, sinks.read_csv(spark, str(tmp_path / "t"), df.schema).collect()))

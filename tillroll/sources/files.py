@@ -18,9 +18,11 @@ from tillroll.sources.raw_lines import conform_schema, missing_columns, MissingC
 SUPPORTED = ("csv", "parquet", "xlsx", "zip")
 
 
-def parse_invoice_date(c: F.Column, formats: tuple[str, ...] = exports.SPARK_DATE_FORMATS) -> F.Column:
-    """Text to wall-clock timestamp, trying each format in turn; unparsable text gives null."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats])
+def parse_invoice_date(c: F.Column) -> F.Column:
+    """Text to wall-clock timestamp; text in no accepted layout fails the job, null stays null."""
+    parsed = exports.parse_invoice_date(c)
+    unreadable = F.raise_error(F.concat(F.lit("unreadable InvoiceDate: "), c)).cast("timestamp_ntz")
+    return F.when(parsed.isNull() & c.isNotNull(), unreadable).otherwise(parsed)
 
 
 def scan_csv(spark: SparkSession, path: str, null_tokens=exports.MISSING_TOKENS) -> DataFrame:
@@ -51,6 +53,11 @@ def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path).select(
         F.xxhash64("path").alias("file_id"), "path", "content"
     )
+    rejected = exports.validate_export_files(files).where("status = 'rejected'").first()
+    if rejected and rejected["missing"]:
+        raise MissingColumnsError(rejected["missing"])
+    if rejected:
+        raise ValueError(f"can't load {rejected['path']}: {rejected['reason']}")
     return exports.load_transaction_files(files).drop("file_id")
 
 

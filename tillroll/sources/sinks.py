@@ -7,7 +7,8 @@ string, and timestamps carry their seconds and fraction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = "\\N"
@@ -28,14 +29,27 @@ WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, T.StringType)})
+
+
+def _escape(text: Column) -> Column:
+    """Text that begins with a backslash gets another one, so that none looks like the null token."""
+    return F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unescape(text: Column) -> Column:
+    return F.when(text.startswith("\\"), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headed CSV folder, replacing earlier content."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    _texts(df, _escape).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back with declared types."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return _texts(spark.read.options(**READ_OPTIONS).schema(schema).csv(path), _unescape)
 
 
 def publish_table(df: DataFrame, name: str, path: str | None = None) -> None:
