@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from ..config import checkpoint_root
 
 
-def _towards_smallest(links: DataFrame) -> DataFrame:
+#: Links per partition of the tables that a round writes: few links needn't fill many files.
+PARTITION_LINKS = 500_000
+
+
+def _towards_smallest(links: DataFrame, partitions: int) -> DataFrame:
     """One round: every node's larger neighbours, then its smaller ones, link to the smallest of them."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
+    larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().coalesce(partitions).checkpoint()
     least = larger.groupBy("a").agg(F.min("b").alias("least"))
     smaller = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
@@ -27,9 +31,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
+    partitions, before = 1 + 2 * links.count() // PARTITION_LINKS, None
+    links = links.coalesce(partitions)
     while True:
-        links = _towards_smallest(links).checkpoint()
+        links = _towards_smallest(links, partitions).coalesce(partitions).checkpoint()
         # Equal sums of hashes over equal counts: the links no longer change.
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
