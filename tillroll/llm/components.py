@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..config import checkpoint_root
@@ -22,6 +22,11 @@ def _towards_smallest(links: DataFrame, partitions: int) -> DataFrame:
     return smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _fingerprint(links: DataFrame) -> Row:
+    """Equal for equal sets of links: their number and a sum of their hashes."""
+    return links.agg(F.count(F.lit(1)).alias("links"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hashes")).first()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, from undirected links ``a``, ``b``.
 
@@ -31,12 +36,12 @@ def components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    partitions, before = 1 + 2 * links.count() // PARTITION_LINKS, None
+    before = _fingerprint(links)
+    partitions = 1 + 2 * before["links"] // PARTITION_LINKS
     links = links.coalesce(partitions)
     while True:
         links = _towards_smallest(links, partitions).coalesce(partitions).checkpoint()
-        # Equal sums of hashes over equal counts: the links no longer change.
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _fingerprint(links)
         if now == before:
             break
         before = now

@@ -168,8 +168,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one, other = sets.withColumnRenamed("shingles", "one"), sets.select(F.col("node").alias("least"), F.col("shingles").alias("other"))
     common = F.size(F.array_intersect("one", "other"))
     links = pairs.join(one, "node").join(other, "least").where(_similar(common, F.size("one"), F.size("other"))).select(F.col("node").alias("a"), F.col("least").alias("b")).checkpoint()
-    missing = _between_groups(members.drop("least"), sets, components(links))
-    groups = components(links.unionByName(missing))
+    groups = components(links)
+    missing = _between_groups(members.drop("least"), sets, groups)
+    # Groups stand for the links they came from, as stars, so that only new links take rounds.
+    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(missing))
 
     named = classes.select("set_key", "node").join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     return sketches.join(named, "set_key", "left").select(
