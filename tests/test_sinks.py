@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tillroll.schema import CLEAN_SCHEMA
 from tillroll.sources import sinks
 
@@ -17,7 +20,8 @@ def test_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame(ROWS, CLEAN_SCHEMA)
     path = str(tmp_path / "out")
     sinks.write_csv(df, path)
-    sinks.write_csv(df, path)
+    with pytest.raises(AnalysisException):  # never replaces a folder that it's given
+        sinks.write_csv(df, path)
     back = sinks.read_csv(spark, path, CLEAN_SCHEMA)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
@@ -26,3 +30,9 @@ def test_text_like_the_null_token_survives(spark, tmp_path):
     df = spark.createDataFrame([("\\N",), ("\\\\N",), ("\\",), ("",), (None,), ('a"b\\',)], "t string")
     sinks.write_csv(df, str(tmp_path / "t"))
     assert sorted(map(str, df.collect())) == sorted(map(str, sinks.read_csv(spark, str(tmp_path / "t"), df.schema).collect()))
+
+
+def test_published_name_moves_to_the_new_rows(spark, tmp_path):
+    first = sinks.publish_table(spark.range(3), "published_numbers", str(tmp_path / "1"))
+    sinks.publish_table(spark.range(5), "published_numbers", str(tmp_path / "2"))
+    assert (first.count(), spark.table("published_numbers").count()) == (3, 5)

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tillroll.operators import cleaning, explore, features, reports
+from tillroll.operators import cleaning, explore, features, reports, segments
 from tillroll.schema import RAW_SCHEMA
 
 # Made-up lines: duplicates, an anonymous line, cancellations, a zero quantity and price.
@@ -54,6 +54,23 @@ def test_features(raw):
     }
 
 
+def test_repeat_purchase_interval(raw):
+    got = {r.CustomerID: r.MedianInterval for r in features.repeat_purchase_interval(cleaning.clean_transactions(raw)).collect()}
+    assert got == {"001": 0.0, "002": None, "003": 31.0}
+
+
+def test_median_of_intervals_across_months(spark):
+    times = ["2024-02-28 09:00:00", "2024-03-01 09:00:00", "2024-03-01 15:00:00", "2024-03-04 10:00:00", "2024-03-14 09:00:00", None]
+    clean = spark.createDataFrame([("1", t) for t in times * 2] + [("2", None)], "CustomerID string, at string").selectExpr("CustomerID", "cast(at as timestamp_ntz) InvoiceDate")
+    assert dict(features.repeat_purchase_interval(clean).collect()) == {"1": 2.0, "2": None}
+
+
+def test_churn_watch(spark):
+    labelled = spark.createDataFrame([(1, c, 0, "New") for c in "abcd"] + [(1, "e", 1, "VIP")], "model_id long, CustomerID string, Cluster int, Segment string")
+    customers = spark.createDataFrame([("a", 10), ("b", 20), ("c", 30), ("d", 70), ("e", 5)], "CustomerID string, Recency long")
+    assert sorted(tuple(r)[2:] for r in segments.churn_watch(labelled, customers).collect()) == [("c", 30, 25.0, 5.0), ("d", 70, 25.0, 45.0)]
+
+
 def test_reports(raw):
     clean = cleaning.clean_transactions(raw)
     cust = features.build_customer_features(clean, raw)

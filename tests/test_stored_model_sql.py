@@ -13,6 +13,7 @@ CASES = [
     (jobs.cluster_ranks, sql.CLUSTER_RANKS_SQL),
     (jobs.label_segments, sql.LABEL_SEGMENTS_SQL),
     (jobs.segment_sizes, sql.SEGMENT_SIZES_SQL),
+    (jobs.segment_churn_watch, sql.SEGMENT_CHURN_WATCH_SQL),
     (jobs.segment_monthly_revenue, sql.SEGMENT_MONTHLY_REVENUE_SQL),
     (jobs.segment_country_mix, sql.SEGMENT_COUNTRY_MIX_SQL),
     (jobs.silhouette, sql.SILHOUETTE_SQL),

@@ -9,7 +9,7 @@ both sides arrive hash-partitioned by CustomerID.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import elapsed_days, is_cancelled, round_half_even
@@ -211,6 +211,31 @@ FROM raw WHERE CustomerID IS NOT NULL AND InvoiceNo IS NOT NULL GROUP BY Custome
 SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
 
+def repeat_purchase_interval(clean: DataFrame) -> DataFrame:
+    """Per customer: the median number of whole days between successive purchase times.
+
+    Times are put in order within a customer's months, and months are then linked by their first
+    and last time, so a customer with very many purchases is spread over tasks.  The
+    median comes from the number of times that each length of interval occurs.
+    Customers with fewer than two distinct times get null.
+    """
+    times = clean.select("CustomerID", F.trunc("InvoiceDate", "month").alias("month"), F.col("InvoiceDate").alias("at")).distinct()
+    within = times.select("CustomerID", "at", F.lag("at").over(Window.partitionBy("CustomerID", "month").orderBy("at")).alias("before"))
+    months = times.groupBy("CustomerID", "month").agg(F.min("at").alias("at"), F.max("at").alias("last"))
+    between = months.select("CustomerID", "at", F.lag("last").over(Window.partitionBy("CustomerID").orderBy("month")).alias("before"))
+    lengths = (
+        within.unionByName(between)
+        .groupBy("CustomerID", elapsed_days("at", "before").alias("days"))
+        .agg(F.count("before").alias("n"))
+    )
+    customer = Window.partitionBy("CustomerID")
+    up_to, total = F.sum("n").over(customer.orderBy("days")), F.sum("n").over(customer)
+    # The lower and the upper middle interval, which are the same one if the number is odd.
+    return lengths.select("CustomerID", "days", (2 * up_to - total).alias("past_middle")).groupBy("CustomerID").agg(
+        ((F.min(F.when(F.col("past_middle") >= 0, F.col("days"))) + F.min(F.when(F.col("past_middle") > 0, F.col("days")))) / 2).alias("MedianInterval")
+    )
+
+
 def feature_summary(customers: DataFrame, features: tuple[str, ...] = FEATURE_ORDER) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each feature, 2 places, halves even.
 
@@ -263,3 +288,11 @@ FEATURE_SUMMARY_SQL = "WITH customers AS (" + CUSTOMER_FEATURES_SQL + ")\n" + "\
         ("max", "max({f})::DOUBLE"),
     )
 )
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+WITH raw AS ({RAW_LINES_SQL}), clean AS ({CLEAN_TRANSACTIONS_SQL}),
+times AS (SELECT DISTINCT CustomerID, InvoiceDate FROM clean),
+gaps AS (SELECT CustomerID, floor((epoch_us(InvoiceDate) - epoch_us(lag(InvoiceDate) OVER (
+                PARTITION BY CustomerID ORDER BY InvoiceDate NULLS FIRST))) / 86400000000) AS days FROM times)
+SELECT CustomerID, CAST(median(days) AS DOUBLE) AS MedianInterval FROM gaps GROUP BY CustomerID
+"""

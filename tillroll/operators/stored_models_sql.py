@@ -177,3 +177,11 @@ SELECT model_id, Segment, Country, Revenue, Customers,
        Revenue / sum(Revenue) OVER (PARTITION BY model_id, Segment) AS RevenueShare
 FROM mix
 """
+
+SEGMENT_CHURN_WATCH_SQL = f"""
+WITH {SCALED_LONG_CTES}, {MEANS_CTE}, {RANKS_CTE}, {NAMES_CTE},
+away AS (SELECT l.model_id, l.Segment, l.CustomerID, c.Recency,
+                CAST(median(c.Recency) OVER (PARTITION BY l.model_id, l.Segment) AS DOUBLE) AS MedianRecency
+         FROM labelled l JOIN ({CUSTOMER_FEATURES_SQL}) c ON c.CustomerID = l.CustomerID)
+SELECT *, Recency - MedianRecency AS DaysPast FROM away WHERE Recency > MedianRecency
+"""

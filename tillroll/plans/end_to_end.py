@@ -19,7 +19,7 @@ from tillroll.sources import sinks
 
 
 def run_segmentation(raw: DataFrame, out_dir: str, ks=range(2, 9), n_init: int = 10) -> DataFrame:
-    """Run every stage on ``raw`` (conformed lines), writing tables under ``out_dir``.
+    """Run every stage on ``raw`` (conformed lines), writing tables under the new folder ``out_dir``.
 
     Returns customers_clustered: the customer features plus Cluster and Segment.
     """
@@ -31,7 +31,7 @@ def run_segmentation(raw: DataFrame, out_dir: str, ks=range(2, 9), n_init: int =
         f"{out}/transactions": cleaning.clean_transactions(raw),
     })
     clean = spark.read.parquet(f"{out}/transactions").select(*CLEAN_COLUMNS)
-    features.build_customer_features(clean, raw).write.mode("overwrite").parquet(f"{out}/customers")
+    features.build_customer_features(clean, raw).write.parquet(f"{out}/customers")
     customers = spark.read.schema(CUSTOMER_SCHEMA).parquet(f"{out}/customers")
     report_tables = {
         "top_customers": reports.top_customers(customers),
@@ -50,18 +50,18 @@ def run_segmentation(raw: DataFrame, out_dir: str, ks=range(2, 9), n_init: int =
     }
     _write_all({f"{out}/reports/{name}": table for name, table in report_tables.items()})
     result = training.train_segmentation(customers, ks=ks, n_init=n_init)
-    result.sweep.write.mode("overwrite").parquet(f"{out}/k_sweep")
-    result.scores.write.mode("overwrite").parquet(f"{out}/cluster_scores")
-    result.profile.write.mode("overwrite").parquet(f"{out}/cluster_profile")
-    result.sizes.write.mode("overwrite").parquet(f"{out}/segment_sizes")
+    result.sweep.write.parquet(f"{out}/k_sweep")
+    result.scores.write.parquet(f"{out}/cluster_scores")
+    result.profile.write.parquet(f"{out}/cluster_profile")
+    result.sizes.write.parquet(f"{out}/segment_sizes")
     training.save_model(result.model, f"{out}/model")
-    result.customers_clustered.write.mode("overwrite").parquet(f"{out}/customers_clustered")
+    result.customers_clustered.write.parquet(f"{out}/customers_clustered")
     sinks.write_csv(result.customers_clustered, f"{out}/csv/customers_clustered")
     return spark.read.parquet(f"{out}/customers_clustered")
 
 
 def _write_all(tables: dict[str, DataFrame], threads: int = 4) -> None:
-    """Write each table to its folder as Parquet, replacing earlier output, several at a time."""
+    """Write each table to its folder as Parquet, several at a time."""
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        for f in [pool.submit(df.write.mode("overwrite").parquet, path) for path, df in tables.items()]:
+        for f in [pool.submit(df.write.parquet, path) for path, df in tables.items()]:
             f.result()

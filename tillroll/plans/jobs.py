@@ -1,8 +1,9 @@
 """One job per result table, each taking a session and the folder holding the tables.
 
 A table folder holds Parquet tables named ``invoice_lines``, ``saved_models`` and
-``export_files``.  Jobs build lazy plans; nothing is collected, so the caller
-decides whether to show, write or count the result.
+``export_files``.  Most jobs build lazy plans, so the caller decides whether to show, write
+or count the result.  Jobs that keep a table write it to a new folder, point the table's
+catalog name at it and return the rows read back.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ from tillroll.sources import exports, sinks
 from tillroll.sources.raw_lines import load_raw_lines, read_table
 
 
+def _keep(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written out as the current content of catalog table ``name``, read back."""
+    return sinks.publish_table(table, name, work_dir(table.sparkSession, name))
+
+
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw line log, conformed to the eight required columns."""
     return load_raw_lines(spark, data_dir)
@@ -40,8 +46,14 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(raw_lines(spark, data_dir))
 
 
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace table ``transactions`` with the clean lines."""
+    return _keep(clean_lines(spark, data_dir), "transactions")
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cleaning_funnel(raw_lines(spark, data_dir))
+    """Replace table ``cleaning_funnel``: lines before, after and removed at each cleaning step."""
+    return _keep(cleaning.cleaning_funnel(raw_lines(spark, data_dir)), "cleaning_funnel")
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +62,11 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_customer_features(cleaning.clean_transactions(raw), raw)
 
 
+def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace table ``customers`` with the seven-feature customer table."""
+    return _keep(customer_features(spark, data_dir), "customers")
+
+
 def materialized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table written once to the checkpoint folder, for jobs that read it several times."""
     checkpoint_root(spark)
@@ -84,6 +101,10 @@ def cancellation_rate_by_invoice(spark: SparkSession, data_dir: str) -> DataFram
     return features.cancellation_rate_by_invoice(raw_lines(spark, data_dir))
 
 
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.repeat_purchase_interval(clean_lines(spark, data_dir))
+
+
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_customers(customer_features(spark, data_dir))
 
@@ -107,7 +128,8 @@ def risky_vips(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audit of the raw log.
 
 def audit_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.audit_raw_log(raw_lines(spark, data_dir))
+    """Replace table ``raw_audit`` with every data-quality figure of the raw log."""
+    return _keep(audit.audit_raw_log(raw_lines(spark, data_dir)), "raw_audit")
 
 
 def audit_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +216,14 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.robust_scale(materialized_features(spark, data_dir))
 
 
+def scale_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaled customers; tables ``customer_scaler`` and ``unscaled_customers`` keep the centres and who is left out."""
+    customers = materialized_features(spark, data_dir)
+    scaler = _keep(scaling.fit_robust_scaler(customers), "customer_scaler")
+    _keep(scaling.left_out_customers(customers), "unscaled_customers")
+    return scaling.apply_scaler(customers.crossJoin(F.broadcast(scaler.select(F.struct("*").alias("scaler")))), F.col("scaler"))
+
+
 def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_models")
 
@@ -268,6 +298,14 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_sizes(label_segments(spark, data_dir))
 
 
+def segment_churn_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to win back: customers away for longer than half of their segment."""
+    customers = materialized_features(spark, data_dir)
+    names = segments.segment_names(segments.cluster_ranks(_means(spark, data_dir, customers)))
+    assigned = _scored(spark, data_dir, customers).select("model_id", "CustomerID", "Cluster")
+    return segments.churn_watch(segments.label_segments(assigned, names), customers)
+
+
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_monthly_revenue(clean_lines(spark, data_dir), label_segments(spark, data_dir))
 
@@ -279,15 +317,18 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace table ``k_sweep``: inertia and silhouette for each number of clusters."""
     checkpoint_root(spark)
     sweep, _, _ = kmeans.k_sweep(robust_scale(spark, data_dir))
-    return sweep
+    return _keep(sweep, "k_sweep")
 
 
 def train_segmentation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = training.train_segmentation(materialized_features(spark, data_dir))
-    training.save_model(result.model, work_dir(spark, "segmentation-model"))
-    return result.customers_clustered
+    """Train and keep a model with its sweep, scores, profile and sizes; return the customers with their segments."""
+    result = training.train_segmentation(customer_features(spark, data_dir))
+    for name in ("sweep", "scores", "profile", "sizes", "model"):
+        _keep(getattr(result, name), f"segmentation_{name}")
+    return _keep(result.customers_clustered, "customers_clustered")
 
 
 def persist_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,23 +349,20 @@ def segmentation_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sinks.
 
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write raw, clean, feature and segmented tables as CSV folders; read the clean one back."""
+    """Write the raw, clean and feature tables as CSV folders; read the clean one back."""
     out = work_dir(spark, "csv-export")
     raw = raw_lines(spark, data_dir)
-    clean = cleaning.clean_transactions(raw)
     sinks.write_csv(raw, f"{out}/raw")
-    sinks.write_csv(clean, f"{out}/transactions")
+    sinks.write_csv(cleaning.clean_transactions(raw), f"{out}/transactions")
+    clean = sinks.read_csv(spark, f"{out}/transactions", CLEAN_SCHEMA)
     sinks.write_csv(features.build_customer_features(clean, raw), f"{out}/customers")
-    return sinks.read_csv(spark, f"{out}/transactions", CLEAN_SCHEMA)
+    return clean
 
 
 def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace catalog tables ``transactions`` and ``customers``; report their sizes."""
-    raw = raw_lines(spark, data_dir)
-    clean = cleaning.clean_transactions(raw)
-    base = work_dir(spark, "catalog")
-    sinks.publish_table(clean, "transactions", f"{base}/transactions")
-    sinks.publish_table(features.build_customer_features(clean, raw), "customers", f"{base}/customers")
+    clean = clean_transactions(spark, data_dir)
+    _keep(features.build_customer_features(clean, raw_lines(spark, data_dir)), "customers")
     rows = [
         (name, spark.table(name).count(), len(spark.table(name).columns))
         for name in ("transactions", "customers")
@@ -357,7 +395,10 @@ def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.load_transaction_files(export_files(spark, data_dir))
+    """Replace table ``raw_transactions`` with the rows of accepted files, and ``rejected_files`` with the other files."""
+    files = export_files(spark, data_dir)
+    _keep(exports.validate_export_files(files).where("status = 'rejected'"), "rejected_files")
+    return _keep(exports.load_transaction_files(files), "raw_transactions")
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:

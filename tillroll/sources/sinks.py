@@ -43,8 +43,8 @@ def _unescape(text: Column) -> Column:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headed CSV folder, replacing earlier content."""
-    _texts(df, _escape).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as a headed CSV folder; fails where ``path`` exists, so that nothing is lost."""
+    _texts(df, _escape).write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -52,16 +52,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return _texts(spark.read.options(**READ_OPTIONS).schema(schema).csv(path), _unescape)
 
 
-def publish_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Replace catalog table ``name`` with the rows of ``df``.
+def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path``, point catalog name ``name`` at it and read it back.
 
-    With ``path`` the table's files live there (an external table), which avoids
-    clashing with files a different session's catalog left in the warehouse folder.
+    The name changes over in one step once all rows are written.  Readers of the earlier
+    rows can finish, because their files stay where they are.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    df.write.parquet(path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return df.sparkSession.read.parquet(path)
 
 
 def run_sql(spark: SparkSession, text: str) -> DataFrame:
