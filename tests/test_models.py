@@ -73,3 +73,22 @@ def test_silhouette_with_a_cluster_on_a_point(spark):
     rows = [(1, "a", [0.0], 0), (1, "b", [1.0], 0), (1, "c", [5.0], 1), (1, "d", [6.0], 1), (1, "e", [0.0], 2), (1, "f", [0.0], 2)]
     got = metrics.silhouette(spark.createDataFrame(rows, metrics.POINT_SCHEMA), block_size=2).first()["silhouette"]
     assert got == pytest.approx((-1 + 0 + 3.5 / 4.5 + 4.5 / 5.5 + 1 + 1) / 6)
+
+
+def test_groups_with_the_same_vectors(spark):
+    """Two labellings of the same points score alike whether they share distances or not."""
+    rows = [(g, str(i), [float(i * i)], (i + g) // 3) for g in (2, 3) for i in range(9)]
+    points = spark.createDataFrame(rows, metrics.POINT_SCHEMA)
+    apart = dict(metrics.silhouette(points).collect())
+    assert dict(metrics.silhouette(points, block_size=4, same_vectors=True).collect()) == pytest.approx(apart)
+
+
+def test_sampled_silhouette(spark):
+    """Two far groups of equal points score 1 each, so any sample does; it's the same one each time."""
+    rows = [(1, str(i), [float(i % 2 * 100)], i % 2) for i in range(50)]
+    points = spark.createDataFrame(rows, metrics.POINT_SCHEMA)
+    assert tuple(metrics.silhouette_sampled(points, 10).first()) == (1, 1.0, True)
+    uneven = spark.createDataFrame([(1, str(i), [float(i)], i // 25) for i in range(50)], metrics.POINT_SCHEMA)
+    sampled = metrics.silhouette_sampled(uneven, 10).first()["silhouette"]
+    assert metrics.silhouette_sampled(uneven.repartition(7), 10).first()["silhouette"] == pytest.approx(sampled)
+    assert sampled != pytest.approx(metrics.silhouette(uneven).first()["silhouette"])

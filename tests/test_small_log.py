@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tillroll.operators import cleaning, explore, features, reports, segments
+from tillroll.operators import audit, cleaning, explore, features, reports, segments, sketches
 from tillroll.schema import RAW_SCHEMA
 
 # Made-up lines: duplicates, an anonymous line, cancellations, a zero quantity and price.
@@ -92,3 +92,45 @@ def test_histogram_matches_numpy(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r["count"] for r in explore.histogram(df, "x", 80).orderBy("bin").collect()]
     assert got == list(np.histogram(np.array(vals), bins=80)[0])
+
+
+def test_audit_table(raw):
+    got = {(r["check"], r["column"]): r["detail"] if r["value"] is None else r["value"] for r in audit.audit_raw_log(raw).collect()}
+    expected = {
+        ("row_count", None): 14, ("column_count", None): 8, ("duplicate_rows", None): 2, ("cancelled_lines", None): 4,
+        ("quantity_non_positive", None): 5, ("price_non_positive", None): 1, ("null_count", "CustomerID"): 1,
+        ("null_pct", "CustomerID"): 7.14, ("min", "Quantity"): -2, ("max", "UnitPrice"): 25, ("position", "Country"): 8,
+        ("first_date", "InvoiceDate"): "2011-01-03", ("last_date", "InvoiceDate"): "2011-02-20",
+    }
+    assert {k: got.get(k) for k in expected} == expected
+    assert ("null_count", "Country") not in got
+
+
+def test_pair_distribution_matches_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    recency, frequency, spend = rng.integers(0, 300, 500), rng.integers(1, 40, 500), rng.gamma(2.0, 300.0, 500)
+    rows = [(str(i), int(r), int(f), float(m)) for i, (r, f, m) in enumerate(zip(recency, frequency, spend))]
+    customers = spark.createDataFrame(rows, "CustomerID string, Recency long, Frequency long, Monetary double")
+    got = {tuple(r)[:4]: r["count"] for r in explore.rfm_pair_distribution(customers, 5).collect()}
+    columns = {"Recency": recency, "LogFrequency": np.log(frequency + 1.0), "LogMonetary": np.log(spend + 1.0)}
+    expected = {}
+    for i, (x, xs) in enumerate(columns.items()):
+        expected |= {(x, x, b, b): n for b, n in enumerate(np.histogram(xs, 5)[0])}
+        for y, ys in list(columns.items())[i + 1:]:
+            cells = np.histogram2d(xs, ys, 5)[0]
+            expected |= {(x, y, a, b): cells[a, b] for a in range(5) for b in range(5) if cells[a, b]}
+    assert got == expected
+
+
+def test_sketches(spark):
+    """More customers than the distinct sketch holds exactly, and quartiles by their rank."""
+    clean = spark.range(60_000).selectExpr("if(id < 90, 'Malta', 'France') Country", "cast(id % 30000 as string) CustomerID")
+    got = dict(sketches.approx_distinct_customers_by_country(clean).collect())
+    assert got["Malta"] == 90 and got["France"] == pytest.approx(30_000, rel=0.05)
+    values = spark.range(40_000).selectExpr("cast(id * id as double) x", "if(id % 10 < 7, 0D, 1D) y")
+    rows = {r.feature: tuple(r)[1:] for r in sketches.approx_feature_quartiles(values, features=("x", "y")).collect()}
+    for p, value in zip((0.25, 0.5, 0.75), rows["x"]):
+        assert abs(value ** 0.5 / 40_000 - p) <= 0.001
+    assert rows["y"] == (0, 0, 1)

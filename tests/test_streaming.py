@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, features
 from tillroll.schema import REQUIRED_COLUMNS
 from tillroll.streaming import jobs as streaming
 from tillroll.streaming.feed import LANDING_SCHEMA
@@ -49,3 +50,31 @@ def test_customer_stream(spark, tmp_path):
     assert got["001"].Monetary == pytest.approx(15.0)
     assert got["001"].CancellationRate == pytest.approx(0.5)
     assert got["002"].Recency == 1 and got["001"].Recency == 41
+
+
+def test_refresh_after_a_stop_inside_a_batch(spark, tmp_path, monkeypatch):
+    """The first run stops after its batch is written but before it is committed."""
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _land(spark, landing, LINES[:3])
+    whole = streaming.batch_writer
+
+    def stopping(out_dir):
+        def write(batch, batch_id):
+            whole(out_dir)(batch, batch_id)
+            raise RuntimeError("stopped for the test")
+
+        return write
+
+    monkeypatch.setattr(streaming, "batch_writer", stopping)
+    with pytest.raises(StreamingQueryException):
+        streaming.incremental_refresh(spark, landing, state)
+    monkeypatch.setattr(streaming, "batch_writer", whole)
+    _land(spark, landing, LINES[3:])
+    got = streaming.incremental_refresh(spark, landing, state)
+
+    raw = spark.createDataFrame(LINES, LANDING_SCHEMA).select(*REQUIRED_COLUMNS).replace(float("nan"), None)
+    clean = cleaning.clean_transactions(raw)
+    expected = sorted(features.build_customer_features(clean, raw).collect())
+    assert sorted(got.collect()) == expected == sorted(spark.table("customers").collect())
+    assert spark.read.parquet(f"{state}/raw").count() == len(LINES)
+    assert sorted(spark.read.parquet(f"{state}/transactions").collect()) == sorted(clean.collect())

@@ -26,7 +26,7 @@ from tillroll.operators import (
 )
 from tillroll.config import checkpoint_root, work_dir
 from tillroll.plans import end_to_end, training
-from tillroll.schema import CLEAN_SCHEMA, FEATURES
+from tillroll.schema import CLEAN_SCHEMA, CUSTOMER_SCHEMA, FEATURES
 from tillroll.sources import exports, sinks
 from tillroll.sources.raw_lines import load_raw_lines, read_table
 
@@ -349,13 +349,15 @@ def segmentation_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sinks.
 
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the raw, clean and feature tables as CSV folders; read the clean one back."""
+    """Write the raw, clean, feature and segmented customer tables as CSV folders; read the clean one back."""
     out = work_dir(spark, "csv-export")
     raw = raw_lines(spark, data_dir)
     sinks.write_csv(raw, f"{out}/raw")
     sinks.write_csv(cleaning.clean_transactions(raw), f"{out}/transactions")
     clean = sinks.read_csv(spark, f"{out}/transactions", CLEAN_SCHEMA)
     sinks.write_csv(features.build_customer_features(clean, raw), f"{out}/customers")
+    customers = sinks.read_csv(spark, f"{out}/customers", CUSTOMER_SCHEMA)
+    sinks.write_csv(training.train_segmentation(customers).customers_clustered, f"{out}/customers_clustered")
     return clean
 
 
@@ -395,9 +397,14 @@ def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace table ``raw_transactions`` with the rows of accepted files, and ``rejected_files`` with the other files."""
+    """Replace table ``raw_transactions`` with the rows of accepted files.
+
+    Table ``rejected_files`` names the other files, and ``unread_quantities`` the lines that
+    were loaded without their quantity because it is no whole number.
+    """
     files = export_files(spark, data_dir)
     _keep(exports.validate_export_files(files).where("status = 'rejected'"), "rejected_files")
+    _keep(exports.unread_quantities(files), "unread_quantities")
     return _keep(exports.load_transaction_files(files), "raw_transactions")
 
 

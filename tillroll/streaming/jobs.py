@@ -9,12 +9,15 @@ lines; a RocksDB state store keeps that state on local disk rather than on heap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import elapsed_days, is_cancelled, year_month
 from tillroll.operators.cleaning import valid_line
 from tillroll.schema import CUSTOMER_COLUMNS, REQUIRED_COLUMNS
+from tillroll.sources.sinks import publish_table
 from tillroll.streaming.feed import conform_stream, read_landing
 from tillroll.streaming.upsert import batch_writer, read_latest
 
@@ -200,13 +203,37 @@ def stream_customer_features(spark: SparkSession, landing_dir: str, out_dir: str
     return customer_table(read_latest(spark, out_dir, ["CustomerID"]))
 
 
-def incremental_refresh(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
-    """Fold every batch landed since the last call into the clean and customer tables.
+def stream_raw_lines(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Append landed lines as they are, repeats included, to a Parquet table; return the table."""
+    q = (
+        read_landing(spark, landing_dir, files_per_batch)
+        .writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return spark.read.parquet(out_dir)
+
+
+def incremental_refresh(spark: SparkSession, landing_dir: str, state_dir: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Fold every batch landed since the last call into the raw, clean and customer tables.
 
     The caller lands each batch of raw lines as new files under ``landing_dir``
     and calls this after each; the checkpoints under ``state_dir`` record the
-    committed batches, so a restart resumes after the last one.
+    committed batches, so a restart resumes after the last one.  The clean and customer
+    tables read the raw one, so all three cover the same lines.
+
+    ``raw`` and ``transactions`` under ``state_dir`` are Parquet tables that grow.  Every
+    customer's recency moves with the reference date, so the finished customer table is
+    written anew each time, and the catalog name ``customers`` then points at it.
     """
     root = state_dir.rstrip("/")
-    stream_clean_lines(spark, landing_dir, f"{root}/transactions", f"{root}/_checkpoints/transactions")
-    return stream_customer_features(spark, landing_dir, f"{root}/customers", f"{root}/_checkpoints/customers")
+    raw, checkpoints = f"{root}/raw", f"{root}/_checkpoints"
+    stream_raw_lines(spark, landing_dir, raw, f"{checkpoints}/raw", files_per_batch)
+    stream_clean_lines(spark, raw, f"{root}/transactions", f"{checkpoints}/transactions", files_per_batch)
+    customers = stream_customer_features(spark, raw, f"{root}/customer_totals", f"{checkpoints}/customers", files_per_batch)
+    return publish_table(customers, "customers", f"{root}/customers/{uuid.uuid4().hex}")
