@@ -120,7 +120,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     sampled = first.select("doc_id", "text_hash", F.explode("phrases").alias("phrase"))
     recurring = sampled.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase")
     wanted = sampled.join(recurring, "phrase").groupBy("doc_id", "text_hash").agg(F.collect_list("phrase").alias("phrases"))
-    windows = docs.join(wanted, ["doc_id", "text_hash"]).mapInArrow(_locate, "doc_id long, text_hash long, window long").checkpoint()
+    # Not written out: in one plan with its caller, this join and the caller's share one shuffle of the texts.
+    windows = docs.join(wanted, ["doc_id", "text_hash"]).mapInArrow(_locate, "doc_id long, text_hash long, window long")
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").drop("latest")
     parts = windows.join(earliest, "window").where("doc_id > earliest").groupBy("doc_id", "text_hash").agg(F.collect_list("window").alias("windows"))
     copies = sketches.select("doc_id", "text_hash", "text_key").join(first.select("text_key", F.col("doc_id").alias("earliest")), "text_key").where("doc_id > earliest")
