@@ -24,8 +24,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the lines that ten documents or more have in common."""
-    return line_dedup.drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    """Leave lines that ten documents or more have in common only in the first; documents with nothing else go."""
+    cut = line_dedup.drop_shared_lines(docs, keep_first=True)
+    own = (F.col("n_dropped") == 0) | (F.btrim("text", F.lit(line_dedup.SPACE)) != "")
+    return cut.where(own).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

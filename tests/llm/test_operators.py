@@ -120,6 +120,19 @@ def test_shared_line_over_many_partitions(spark):
     assert {r.doc_id: r.text for r in rows} == {i: f"own {i}" for i in texts}
 
 
+def test_first_document_keeps_shared_lines(spark):
+    """Also where a line's documents are spread over several partitions."""
+    texts = {i: f"Common\nown {i}\ncommon" for i in range(300)} | {i: "copied\n\ntext" for i in range(300, 320)}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = line_dedup.drop_shared_lines(frame(spark, texts, repeat=1), keep_first=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(rows) == len(texts) + 1
+    expected = {i: f"own {i}" if i < 300 else "" for i in texts} | {0: texts[0], 300: texts[300]}
+    assert {r.doc_id: r.text for r in rows} == expected
+
+
 def test_language_model_counts_and_held_out_fit(spark):
     texts = {i: " ".join(random.Random(i).choices(["the", "cat", "Dog", "sat", "running", "mat"], k=40)) for i in range(120)} | {200: None, 201: ""}
     train = frame(spark, {i: t for i, t in texts.items() if i < 100})
