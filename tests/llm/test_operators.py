@@ -192,6 +192,17 @@ def test_mixing_meets_the_targets(spark):
     assert abs(got.kept.mean() - got.probability.mean()) < 0.05
 
 
+def test_mixing_keeps_a_language_that_fills_a_source(spark):
+    """Of three equal sources one is all German; the others have ten languages each."""
+    rows = [("a", "de", "x", 10000)] + [(s, lang, "x", 1000) for s in "bc" for lang in ["de", *"123456789"]]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
+    got = mixing.rake(cells).toPandas()
+    assert got.weight.sum() == pytest.approx(1)
+    assert (got.weight / got.tokens).min() > 0.4 * (got.weight / got.tokens).max()
+    with pytest.raises(ValueError, match="source, lang"):
+        mixing.rake(cells, {"source": {"a": 0.5, "b": 0.25, "c": 0.25}, "lang": {"de": 0.2, "1": 0.8}})
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:

@@ -24,6 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 CLOSE = 1e-6
 #: Rounds between two looks at how close the shares are, and rounds in all.
 ROUNDS, MOST_ROUNDS = 5, 200
+#: Flattened facets may leave a cell this part of what it has when cells are flattened one by one.
+LEAST = 0.25
 #: Cell tables up to this many rows are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_CELLS = 200_000
 
@@ -49,24 +51,56 @@ def _with_targets(cells: DataFrame, targets: dict[str, dict[str, float]], power:
     return cells.drop("spread")
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7) -> DataFrame:
-    """The cells with ``weight``: shares of all tokens that meet every facet's targets.
+def _fit(cells: DataFrame, facets: tuple[str, ...]) -> tuple[DataFrame, float]:
+    """``cells`` with ``weight`` raked to the targets of ``facets``, and the largest gap that is left, in relative terms.
 
-    ``targets`` gives shares by facet and value; values it leaves out get none.  A facet
-    without targets gets its own token shares, flattened by ``power``.
+    Ends early when the gap no longer shrinks, or when raking starves a cell: its weight is
+    below LEAST of ``flat``.
     """
-    checkpoint_root(cells.sparkSession)
-    # One partition of cells: the windows below then need no shuffle.
-    cells = _with_targets(cells.coalesce(1), targets or {}, power).withColumn("weight", F.col("tokens") / F.nullif(F.sum("tokens").over(Window.partitionBy()), F.lit(0)))
+    before = float("inf")
     for _ in range(0, MOST_ROUNDS, ROUNDS):
-        for facet in FACETS * ROUNDS:
+        for facet in facets * ROUNDS:
             now = F.sum("weight").over(Window.partitionBy(facet))
             cells = cells.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"target_{facet}") / now).otherwise(0.0))
         cells = cells.checkpoint().coalesce(1)
-        off = [F.abs(F.sum("weight").over(Window.partitionBy(f)) - F.col(f"target_{f}")) / F.nullif(F.col(f"target_{f}"), F.lit(0.0)) for f in FACETS]
-        if (cells.select(F.greatest(*off).alias("off")).agg(F.max("off")).first()[0] or 0.0) <= CLOSE:
+        off = [F.abs(F.sum("weight").over(Window.partitionBy(f)) - F.col(f"target_{f}")) / F.nullif(F.col(f"target_{f}"), F.lit(0.0)) for f in facets]
+        looked = cells.select(F.array_max(F.array(*off)).alias("off"), (F.col("weight") < LEAST * F.col("flat")).alias("starved"))
+        gap, starved = looked.agg(F.coalesce(F.max("off"), F.lit(0.0)), F.coalesce(F.bool_or("starved"), F.lit(False))).first()
+        if starved:
+            return cells, float("inf")
+        if gap <= CLOSE or gap > 0.99 * before:
             break
-    return cells
+        before = gap
+    return cells, gap
+
+
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7) -> DataFrame:
+    """The cells with ``weight``: shares of all tokens that meet every facet's targets.
+
+    ``targets`` gives shares by facet and value; values it leaves out get none.  If no weights
+    meet them all, that is an error.  A facet without targets gets its own token shares,
+    flattened by ``power``.  Where facets depend on each other, such shares can contradict each
+    other or leave next to nothing for some cells; then the cells' own shares are flattened
+    instead, which leaves something for each.
+    """
+    checkpoint_root(cells.sparkSession)
+    given = tuple(f for f in FACETS if f in (targets or {}))
+    # One partition of cells: the windows below then need no shuffle.
+    cells = _with_targets(cells.coalesce(1), targets or {}, power).withColumn("flat", F.lit(0.0))
+
+    def start(amount: Column) -> Column:
+        return amount / F.nullif(F.sum(amount).over(Window.partitionBy()), F.lit(0.0))
+
+    own = F.lit(1.0 if len(given) == len(FACETS) else power)
+    flat = cells.withColumn("weight", start(F.when(F.col("tokens") > 0, F.pow("tokens", own)).otherwise(0.0))).checkpoint().coalesce(1)
+    if given:
+        flat, gap = _fit(flat, given)
+        if gap > CLOSE:
+            raise ValueError(f"no sample meets the targets for {', '.join(given)} together: a share stays {gap:.2g} of its target away")
+    if len(given) == len(FACETS):
+        return flat
+    raked, gap = _fit(flat.withColumn("flat", F.col("weight")).withColumn("weight", start(F.col("tokens").cast("double"))), FACETS)
+    return raked if gap <= CLOSE else flat
 
 
 def calibrate(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, seed: int = 7) -> DataFrame:
