@@ -37,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample so that large sources, languages and forms of text weigh less than they did."""
-    return mixing.calibrate(docs.withColumn("topic", mixing.text_form(F.col("text")))).where("kept").select(*COLUMNS)
+    """Sample half of the tokens so that large sources, languages and forms of text weigh less than they did."""
+    return mixing.calibrate(docs.withColumn("topic", mixing.text_form(F.col("text"))), share=0.5).where("kept").select(*COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

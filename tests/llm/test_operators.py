@@ -203,6 +203,15 @@ def test_mixing_keeps_a_language_that_fills_a_source(spark):
         mixing.rake(cells, {"source": {"a": 0.5, "b": 0.25, "c": 0.25}, "lang": {"de": 0.2, "1": 0.8}})
 
 
+def test_a_rare_source_does_not_shrink_the_sample(spark):
+    docs = spark.range(20001).selectExpr("id doc_id", "repeat('word ', 50) text", "if(id = 0, 'rare', if(id < 2000, 'small', 'web')) source", "'en' lang", "'x' topic")
+    got = mixing.calibrate(docs, share=0.5).groupBy("source").agg(F.first("probability"), F.sum("tokens"), F.count_if("kept")).collect()
+    chance = {r[0]: r[1] for r in got}
+    assert sum(r[1] * r[2] for r in got) == pytest.approx(0.5 * 50 * 20001)
+    assert chance["rare"] == 1 and chance["web"] < chance["small"] < 1
+    assert sum(r[3] for r in got) == pytest.approx(10000, rel=0.05)
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:

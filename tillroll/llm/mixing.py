@@ -103,9 +103,28 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, p
     return raked if gap <= CLOSE else flat
 
 
-def calibrate(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, seed: int = 7) -> DataFrame:
+def _scale(cells: DataFrame, share: float) -> float:
+    """What to multiply ``ratio`` by so that cells, kept with probability 1 at most, hold ``share`` of all tokens."""
+    tokens, weighed = cells.agg(F.sum("tokens"), F.sum(F.when(F.col("ratio") > 0, F.col("tokens")))).first()
+    wanted = share * (tokens or 0)
+    if wanted >= (weighed or 0):
+        return float("inf")
+    scale, full = 0.0, -1
+    while True:  # each step finds more full cells, or ends
+        is_full = F.col("ratio") * F.lit(scale) >= 1
+        now, rest = cells.agg(F.coalesce(F.sum(F.when(is_full, F.col("tokens"))), F.lit(0)), F.sum(F.when(~is_full, F.col("ratio") * F.col("tokens")))).first()
+        if now <= full or not rest:
+            return scale
+        scale, full = (wanted - now) / rest, now
+
+
+def calibrate(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, seed: int = 7, share: float = 1 / 3) -> DataFrame:
     """``docs`` with tokens, probability and kept, where kept documents meet the target shares in expectation.
 
+    The sample has ``share`` of all tokens in expectation, however rare some facet values are.
+    Cells too small for their part of it are kept whole, and the others make up for what those
+    lack in proportion to their weights.  Cells without a target share are never kept.
+
     ``docs`` has doc_id, text, source, lang and topic.  Null facet values form a value of
     their own.  Texts without words have no tokens to weigh and are kept as often as their
     cell's other documents, or not at all in a cell without tokens.  Repeated rows share one
@@ -114,8 +133,9 @@ def calibrate(docs: DataFrame, targets: dict[str, dict[str, float]] | None = Non
     docs = docs.withColumn("tokens", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
     named = [F.coalesce(F.col(f).cast("string"), F.lit("\x00none")).alias(f) for f in FACETS]
     cells = rake(docs.select(*named, "tokens").groupBy(*FACETS).agg(F.sum("tokens").alias("tokens")), targets, power)
-    ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    chance = cells.select(*[F.col(f).alias(f"cell_{f}") for f in FACETS], F.coalesce(ratio / F.nullif(F.max(ratio).over(Window.partitionBy()), F.lit(0.0)), F.lit(0.0)).alias("probability")).checkpoint()
+    cells = cells.withColumn("ratio", F.when(F.col("tokens") > 0, F.coalesce(F.col("weight") / F.col("tokens"), F.lit(0.0))).otherwise(0.0)).checkpoint()
+    probability = F.when(F.col("ratio") > 0, F.least(F.lit(1.0), F.col("ratio") * F.lit(_scale(cells, share)))).otherwise(0.0)
+    chance = cells.select(*[F.col(f).alias(f"cell_{f}") for f in FACETS], probability.alias("probability"))
     if chance.count() <= BROADCAST_CELLS:
         chance = F.broadcast(chance)
     same = reduce(lambda a, b: a & b, [F.coalesce(docs[f].cast("string"), F.lit("\x00none")) == F.col(f"cell_{f}") for f in FACETS])
