@@ -17,10 +17,12 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set each document's language; texts without letters or without a main language go."""
+    """Set each document's language, the largest one of a mixture; texts without letters go.
+
+    Without a labelled document nothing can be learned, and every language is unknown.
+    """
     found = language_id.identify(docs, language_id.learn(docs.select("text", "lang")))
-    main = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)
-    return found.where(main).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
+    return found.where(language_id.has_letter(F.col("text"))).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,3 +20,18 @@ def test_a_text_with_many_copies_stays_once(spark):
     for name in ("identify languages", "drop shared lines", "drop near-duplicates"):
         docs = stages[name](spark, docs, "")
     assert sorted(r.text for r in docs.collect()) == sorted(set(texts))
+
+
+def test_mixed_and_unlabelled_texts_stay(spark):
+    spelling = {"xx": "abcd", "yy": "mnop", "zz": "stuv"}
+
+    def text(lang: str, seed: int) -> str:
+        rng = random.Random(f"{lang}{seed}")
+        return " ".join("".join(rng.choices(spelling[lang], k=5)) for _ in range(60))
+
+    rows = [(i, text(lang, i), lang, "web", 1) for i in range(20) for lang in spelling]
+    mixed = (99, " ".join(text(lang, 99) for lang in spelling), None, "web", 1)
+    docs = spark.createDataFrame([*rows, mixed, (100, "12 .. 3", None, "web", 1)], SCHEMA)
+    assert corpus_pipeline.identify_languages(spark, docs, "").where("doc_id >= 99").count() == 1
+    unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) lang", "source", "n_chars")
+    assert {r.lang for r in corpus_pipeline.identify_languages(spark, unlabelled, "").collect()} == {"und"}
