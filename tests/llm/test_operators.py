@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,6 +283,18 @@ def test_near_duplicate_vectors(spark):
     assert np.mean([got[i].component_id == expected[i] for i in vectors]) > 0.97
 
 
+def test_similar_vectors_meet_among_thousands_of_cells():
+    rng = np.random.default_rng(2)
+    centres, one, other = (embedding_dedup._unit(rng.normal(size=(n, 32))) for n in (3000, 1000, 1000))
+    cosine = rng.uniform(0.9, 0.95, size=(1000, 1))
+    other = embedding_dedup._unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    pairs = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * other])
+    batch = pa.RecordBatch.from_pydict({"vector": pairs.tolist()})
+    cells = [c for part in embedding_dedup._place(centres)(iter([batch])) for c in part.column("cells").to_pylist()]
+    met = [a[0] in b or b[0] in a for a, b in zip(cells[:1000], cells[1000:], strict=True)]
+    assert np.mean(met) == 1
+
+
 RULES = [url_filter.Rule("allow", "com"), url_filter.Rule("block", "bad.com", "/x/")]
 
 

@@ -2,8 +2,9 @@
 
 K-means with cosine distance, fitted on a sample, gives cell centres; centres close to an
 earlier one are left out, so that a crowd of near copies isn't cut up between cells.  Every
-vector has a home cell and also visits the next nearest ones, where it meets neighbours just
-across a border.  Within a cell, cosines are matrix products of blocks of bounded size.
+vector has a home cell and also visits the cells whose border is near.  Of two similar vectors
+on both sides of a border, one is at most half their distance away from it, so they always
+meet, however many cells there are.  Within a cell, cosines are matrix products of blocks of bounded size.
 Equal vectors are compared once, with their number.
 """
 
@@ -26,7 +27,8 @@ SIMILAR = 0.9
 SAMPLE_PER_CENTRE = 50
 #: Centres with a higher cosine to an earlier one are left out.
 CENTRES_APART = 0.8
-VISITS = 3
+#: Half the largest distance of two similar unit vectors, with room for rounding.
+REACH = ((1 - SIMILAR) / 2) ** 0.5 + 1e-6
 BLOCK = 2048
 
 
@@ -73,8 +75,13 @@ def _place(centres: np.ndarray):
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(start, BLOCK)
-                near = np.argsort(-(_unit(_matrix(part.column("vector"))) @ centres.T), axis=1, kind="stable")[:, :1 + VISITS]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))], [*part.schema.names, "cells"])
+                cosines = _unit(_matrix(part.column("vector"))) @ centres.T
+                home = cosines.argmax(axis=1)
+                apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+                near = cosines.max(axis=1, keepdims=True) - cosines <= REACH * apart
+                near[np.arange(len(home)), home] = False
+                cells = [[h, *np.flatnonzero(others).tolist()] for h, others in zip(home.tolist(), near, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cells, pa.list_(pa.int32()))], [*part.schema.names, "cells"])
 
     return run
 
@@ -99,14 +106,15 @@ def _compare(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("node")
     asks = rows.column("asks").to_numpy(zero_copy_only=False)
     node, copies = (rows.column(c).to_numpy() for c in ("node", "copies"))
-    cells, vectors = _matrix(rows.column("cells")), _unit(_matrix(rows.column("vector")))
+    vectors, cells = _unit(_matrix(rows.column("vector"))), rows.column("cells").combine_chunks()
+    sizes, cells = cells.value_lengths().to_numpy(), cells.flatten().to_numpy()
+    home, visits = cells[np.cumsum(sizes) - sizes], np.repeat(np.arange(len(node)), sizes) << 32 | cells
     ask, other = np.flatnonzero(asks), np.flatnonzero(~asks)
     a, b = np.nonzero(vectors[ask] @ vectors[other].T >= SIMILAR) if len(ask) and len(other) else (np.empty(0, int),) * 2
     a, b = ask[a], other[b]
     a, b = a[node[a] != node[b]], b[node[a] != node[b]]
     links = np.bincount(a, copies[b], len(node))
-    away = cells[b, 0] != cells[a, 0]
-    unseen = away & (cells[a] != cells[b, :1]).all(axis=1)
+    unseen = ~np.isin(a << 32 | home[b], visits)
     links += np.bincount(b[unseen], copies[a[unseen]], len(node))
     first = _smallest(a, b, len(node))
     out = np.flatnonzero((links > 0) | (first != np.arange(len(node))))
