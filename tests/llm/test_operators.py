@@ -179,6 +179,14 @@ def test_languages(spark):
     assert language_id.identify(frame(spark, asked), {}).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_language_of_few_distinct_texts_is_learned(spark):
+    labelled = spark.createDataFrame([("xx", "abcd abcd")] * 500 + [("yy", f"mnop {'q' * i}") for i in range(5)], "lang string, text string")
+    once = language_id.learn(labelled.distinct(), sample=10)
+    learned = language_id.learn(labelled, sample=10)
+    assert list(learned) == ["xx", "yy"]
+    assert all((learned[lang] == once[lang]).all() for lang in once)
+
+
 def test_mixing_meets_the_targets(spark):
     rng = random.Random(3)
     rows = [(i, "word " * rng.randint(1, 9), rng.choice(["a", "a", "a", "b", None]), rng.choice(["en", "de"]), rng.choice(["x", "y"])) for i in range(3000)] + [(1, None, "a", "en", "x")]

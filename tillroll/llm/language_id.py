@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from .batches import slices
 
-#: Labelled documents per language that the likelihoods are learned from, at most.
+#: Distinct labelled texts per language that the likelihoods are learned from, at most.
 SAMPLE = 20_000
 #: Trigrams fall into this many classes by their hash.
 CLASSES = 1 << 16
@@ -59,15 +59,15 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def learn(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndarray]:
     """Log-likelihoods of the trigram classes by language, from ``text`` and ``lang``.
 
-    Rows without a text or language are left out.  Of each language, the ``sample`` documents
-    with the smallest hash of their text count.
+    Rows without a text or language are left out.  Of each language, the ``sample`` distinct
+    texts with the smallest hashes count, about so many and each of them once.
     """
     known = labelled.select("lang", "text").where("lang is not null").where(has_letter(F.col("text")))
-    sizes = known.groupBy("lang").count().withColumnRenamed("lang", "size_of")
-    # The hash is even over all documents, so a share of its range is a sample of a known size.
+    sizes = known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().withColumnRenamed("lang", "size_of")
+    # The hash is even over all distinct texts, so a share of its range is a sample of a known size.
     share = F.least(F.lit(1.0), F.lit(float(sample)) / F.col("count"))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-    chosen = known.join(F.broadcast(sizes), F.col("lang") == F.col("size_of")).where(draw < share).select("lang", "text")
+    chosen = known.join(F.broadcast(sizes), F.col("lang") == F.col("size_of")).where(draw < share).select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
