@@ -1,7 +1,7 @@
-"""The operators applied to a folder of Parquet tables: ``documents``, ``embeddings`` and ``pages``.
+"""The operators applied to a folder of Parquet tables: ``documents``, ``benchmark``, ``embeddings`` and ``pages``.
 
-Each function takes a session and the folder and returns its whole result, a row for each row
-of the table.
+Each function takes a session and the folder and returns its whole result, in most cases a row
+for each row of the table.
 """
 
 from __future__ import annotations
@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, language_id, language_model, line_dedup, mixing, near_dedup, passage_dedup, url_filter
+from . import (
+    bpe,
+    centroids,
+    embedding_dedup,
+    language_id,
+    language_model,
+    lexical_search,
+    line_dedup,
+    mixing,
+    near_dedup,
+    passage_dedup,
+    text_quality,
+    url_filter,
+)
 
 #: Which web addresses are let through or blocked whatever their spelling.
 URL_RULES = [
@@ -80,3 +93,18 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is let through, by rule or by its spelling."""
     return url_filter.judge(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document's words and repetitions, and whether the quality rules keep it."""
+    return text_quality.judge(_documents(spark, data_dir)).drop("common_lines")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return lexical_search.search(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector among eight, with its distance from the centroid."""
+    return centroids.cluster(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
