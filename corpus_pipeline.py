@@ -45,9 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with the text as it decodes from them."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(docs.select(*COLUMNS), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary, text="text").withColumn("n_tokens", F.size("ids").cast("long"))
+    return bpe.encode(docs.select(*COLUMNS), bpe.Vocabulary.load(), decoded="text").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -35,3 +37,21 @@ def test_mixed_and_unlabelled_texts_stay(spark):
     assert corpus_pipeline.identify_languages(spark, docs, "").where("doc_id >= 99").count() == 1
     unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) lang", "source", "n_chars")
     assert {r.lang for r in corpus_pipeline.identify_languages(spark, unlabelled, "").collect()} == {"und"}
+
+
+def test_whole_run_from_documents_to_tokens(spark, tmp_path):
+    texts = [prose(i) for i in range(40)] + [prose(0), None, "", " \n", "12 .. 3", prose(50, 4_000)]
+    docs = spark.createDataFrame([(i, t, "en" if i % 3 else None, f"site {i % 2}" if i % 5 else None, len(t or "")) for i, t in enumerate(texts)], SCHEMA)
+    docs.withColumn("ids", F.lit("clash")).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert tokens.columns == ["doc_id", "lang", "source", "n_chars", "ids", "text", "n_tokens"]
+    rows = tokens.collect()
+    assert len({r.doc_id for r in rows}) == len(rows) > 5
+    for r in rows:
+        assert r.text == texts[r.doc_id] and r.n_tokens == len(r.ids) > 0
+    assert not {r.doc_id for r in rows} & {40, 41, 42, 43, 44}, "copies and texts without letters go"
+
+
+def test_whole_run_without_documents(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -34,8 +34,12 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the run of other characters after it: no token crosses the end of one.
 _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Stretches whose ids a task remembers; beyond it the memory starts afresh.
-REMEMBERED = 500_000
+#: Bytes, roughly, of the stretches whose ids a task remembers; beyond it the memory starts afresh.
+REMEMBERED_BYTES = 80 << 20
+#: Bytes that Python needs for a remembered stretch besides its characters and ids.
+ENTRY_BYTES = 160
+#: Text bytes that are encoded at once.
+SLICE_BYTES = 2 << 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -106,7 +110,7 @@ class Vocabulary:
         pair = (left, right)
         known = self._adjacent.get(pair)
         if known is None:
-            if len(self._adjacent) > 1_000_000:
+            if len(self._adjacent) > 300_000:
                 self._adjacent.clear()
             known = self._adjacent[pair] = self._stay_apart(left, right)
         return known
@@ -155,6 +159,7 @@ def _encoder(vocabulary: Vocabulary):
     special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
     known: dict[str, tuple[int, ...]] = {}
     words: dict[str, tuple[int, ...]] = {}
+    held = 0
 
     def stretches(text: str) -> list[str]:
         if special is None or not special.search(text):
@@ -170,38 +175,54 @@ def _encoder(vocabulary: Vocabulary):
             gc.enable()
 
     def encode_rows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal held
         rows = [stretches(t or "") for t in texts]
-        if len(known) > REMEMBERED:
+        if held > REMEMBERED_BYTES:
             known.clear()
             words.clear()
+            held = 0
         known.update({s: (i,) for s, i in vocabulary.special.items()})
         new = {s: split(s) for s in set(chain.from_iterable(rows)).difference(known)}
         words.update(vocabulary.encode_words(set(chain.from_iterable(new.values())).difference(words)))
         known.update({s: words[w[0]] if len(w) == 1 else tuple(chain.from_iterable(map(words.__getitem__, w))) for s, w in new.items()})
+        held += sum(ENTRY_BYTES + len(s) + 8 * len(known[s]) for s in new)
         ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, row)), np.int32) for row in rows]
         return np.concatenate([np.empty(0, np.int32), *ids]), np.array([len(i) for i in ids])
 
     return encode
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
+def _texts(column: pa.ListArray, token) -> pa.Array:
+    """The text of each row's token ids; null where the ids are."""
+    flat, ends = column.flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(column), 0)).tolist()
+    rows = zip([0, *ends], ends, column.is_valid().to_pylist())
+    return pa.array([b"".join(map(token, flat[a:b])).decode("utf-8", "replace") if real else None for a, b, real in rows], pa.string())
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of its texts in the array column ``ids``.
 
     A null or empty text has no tokens.  Special tokens written out in a text get their own id.
-    All other columns stay; one already named ``ids`` is replaced.  Each row is encoded by
+    With ``decoded`` the text that the ids stand for comes in a column of that name, which may be
+    that of the texts; this takes one step over the rows, where ``decode`` would take another.
+    All other columns stay; existing ones of the new names are replaced.  Each row is encoded by
     itself, so repeated rows and doc_ids make no difference.
     """
-    docs = docs.drop(ids)
+    docs = docs.drop(ids) if decoded in (None, text) else docs.drop(ids, decoded)
+    kept = [f for f in docs.schema.fields if f.name != decoded]
+    out = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])])
     # By value, so that executors need not have this package.
     shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = _encoder(cloudpickle.loads(shared.value))
-        for batch in slices(batches, text):
+        known = cloudpickle.loads(shared.value)
+        encode_texts = _encoder(known)
+        for batch in slices(batches, text, SLICE_BYTES):
             column = lists(*encode_texts(batch.column(text).to_pylist()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, ids])
+            made = [column, _texts(column, known.tokens.__getitem__)] if decoded else [column]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *made], out.names)
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(run, out)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -213,14 +234,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: s
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                column = part.column(ids)
-                flat, ends = column.flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(column), 0)).tolist()
-                texts = [b"".join(map(token, flat[a:b])).decode("utf-8", "replace") if real else None for a, b, real in zip([0, *ends], ends, column.is_valid().to_pylist())]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text])
+                yield pa.RecordBatch.from_arrays([*part.columns, _texts(part.column(ids), shared.value.__getitem__)], [*part.schema.names, text])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(text, T.StringType())]))
 
@@ -228,7 +245,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: s
 def token_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per document, the token count and SHA-256 digests of the ids and of the decoded text."""
     kept = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = decode(encode(kept, vocabulary).drop("text"), vocabulary)
+    coded = encode(kept, vocabulary, decoded="decoded")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
