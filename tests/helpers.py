@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -12,7 +13,10 @@ TABLES = ("invoice_lines", "saved_models", "export_files")
 def duck_query(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        path = f"{data_dir}/{t}.parquet"
+        if os.path.exists(path):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     return con.execute(sql).df()
 
 

@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import (
     audit,
+    baskets,
+    cancellations,
     cleaning,
     explore,
     features,
+    history,
     kmeans,
     metrics,
     reports,
     scaling,
+    scores,
     segments,
     sketches,
     stored_models,
@@ -105,6 +109,32 @@ def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.repeat_purchase_interval(clean_lines(spark, data_dir))
 
 
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What comes back, how soon and at what price: each cancelled line with the purchase it reverses."""
+    return cancellations.match_cancellations(raw_lines(spark, data_dir))
+
+
+def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer feature table as it stood at the end of each month."""
+    return history.customer_feature_history(raw_lines(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month buy again later, and what they spend."""
+    return history.cohort_retention(clean_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that share an order, and how much more often than by chance."""
+    # Repeated lines add nothing to an order, so they needn't be removed first.
+    return baskets.products_bought_together(raw_lines(spark, data_dir).where(cleaning.valid_line()))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend of each customer as scores from 1 to 5."""
+    return scores.rfm_scores(materialized_features(spark, data_dir))
+
+
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_customers(customer_features(spark, data_dir))
 
@@ -306,6 +336,19 @@ def segment_churn_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.churn_watch(segments.label_segments(assigned, names), customers)
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored model and month, how many customers moved from segment to segment."""
+    checkpoint_root(spark)
+    states = customer_feature_history(spark, data_dir).withColumn("CustomerID", F.struct("YearMonth", "CustomerID")).drop("YearMonth").checkpoint()
+    # Means, ranks and names are those of a model's clusters within one month.
+    assigned = _scored(spark, data_dir, states).withColumn("of", F.struct("model_id", "CustomerID.YearMonth")).select("of", "CustomerID", "Cluster")
+    names = segments.segment_names(segments.cluster_ranks(segments.cluster_means(assigned, states, "of"), "of"), "of")
+    labelled = segments.label_segments(assigned, names, "of").select(
+        "of.model_id", F.to_date("of.YearMonth", "yyyy-MM").alias("month"), "CustomerID.CustomerID", "Segment"
+    )
+    return segments.segment_migration(labelled)
+
+
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_monthly_revenue(clean_lines(spark, data_dir), label_segments(spark, data_dir))
 
