@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tests.test_exports import HEADER, _workbook
 from tillroll.sources.files import load_transactions
 from tillroll.sources.raw_lines import MissingColumnsError
 
@@ -33,3 +34,19 @@ def test_missing_and_unsupported(spark, tmp_path):
     assert err.value.missing[:2] == ["StockCode", "Description"]
     with pytest.raises(ValueError):
         load_transactions(spark, str(tmp_path / "lines.json"))
+
+
+def test_quantities_that_are_no_whole_number_are_null(spark, tmp_path):
+    path = tmp_path / "quantities.csv"
+    row = "1,A,text,{},2024-01-05 10:00:00,1.0,7,UK"
+    path.write_text("\n".join([HEADER, *[row.format(q) for q in ("2.7", "1e30", "3.0", "-4", "x")]]), encoding="utf-8")
+    assert [r.Quantity for r in load_transactions(spark, str(path)).collect()] == [None, None, 3, -4, None]
+
+
+def test_workbooks_beside_a_damaged_one_load(spark, tmp_path):
+    (tmp_path / "books.xlsx").mkdir()
+    good = _workbook([HEADER.split(","), [9001, "22", "BAG", 3, "2024-02-01 08:00:00", 1.5, 77, "Spain"]])
+    (tmp_path / "books.xlsx" / "a.xlsx").write_bytes(good)
+    (tmp_path / "books.xlsx" / "b.xlsx").write_bytes(good[:100])  # cut off for the test
+    with pytest.warns(UserWarning, match="b.xlsx: unreadable"):
+        assert load_transactions(spark, str(tmp_path / "books.xlsx")).count() == 1

@@ -8,6 +8,8 @@ catalog name at it and return the rows read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from tillroll.config import checkpoint_root, work_dir
 from tillroll.plans import end_to_end, training
 from tillroll.schema import CLEAN_SCHEMA, CUSTOMER_SCHEMA, FEATURES
 from tillroll.sources import exports, sinks
-from tillroll.sources.raw_lines import load_raw_lines, read_table
+from tillroll.sources.raw_lines import conform_schema, load_raw_lines, read_table
 
 
 def _keep(table: DataFrame, name: str) -> DataFrame:
@@ -375,13 +377,11 @@ def train_segmentation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persist_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, save, reload the model in a new session and score the customers again."""
+    """Train a model, save it as table ``segmentation_model``, reload it in a new session and score the customers again."""
     customers = customer_features(spark, data_dir)
-    result = training.train_segmentation(customers)
-    path = work_dir(spark, "segmentation-model")
-    training.save_model(result.model, path)
+    _keep(training.train_segmentation(customers).model, "segmentation_model")
     other = spark.newSession()
-    reloaded = training.load_model(other, path)
+    reloaded = other.table("segmentation_model")
     return training.score_with_model(customer_features(other, data_dir), reloaded)
 
 
@@ -392,7 +392,10 @@ def segmentation_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sinks.
 
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the raw, clean, feature and segmented customer tables as CSV folders; read the clean one back."""
+    """Write the raw, clean, feature and segmented customer tables as CSV folders; read the clean one back.
+
+    Table ``csv_exports`` names the folder of each table and changes over once all are written.
+    """
     out = work_dir(spark, "csv-export")
     raw = raw_lines(spark, data_dir)
     sinks.write_csv(raw, f"{out}/raw")
@@ -401,6 +404,8 @@ def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_csv(features.build_customer_features(clean, raw), f"{out}/customers")
     customers = sinks.read_csv(spark, f"{out}/customers", CUSTOMER_SCHEMA)
     sinks.write_csv(training.train_segmentation(customers).customers_clustered, f"{out}/customers_clustered")
+    folders = [(name, f"{out}/{name}") for name in ("raw", "transactions", "customers", "customers_clustered")]
+    _keep(spark.createDataFrame(folders, "table_name string, path string"), "csv_exports")
     return clean
 
 
@@ -421,6 +426,13 @@ def run_sql_text(spark: SparkSession, data_dir: str, text: str = reports.REPORT_
     return sinks.run_sql(spark, text)
 
 
+def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables, run every report's SQL text over them and return all results in one table."""
+    publish_catalog_tables(spark, data_dir)
+    found = [reports.report_cells(name, sinks.run_sql(spark, text)) for name, text in reports.REPORT_SQL.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 # Landing export files.
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,6 +463,14 @@ def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _keep(exports.load_transaction_files(files), "raw_transactions")
 
 
+def segment_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole segmentation on the lines of the landing files; table ``rejected_files`` names those left out."""
+    files = export_files(spark, data_dir)
+    _keep(exports.check_accepted(files), "rejected_files")
+    lines = _keep(exports.load_transaction_files(files), "raw_transactions")
+    return end_to_end.run_segmentation(conform_schema(lines), work_dir(spark, "segmentation"))
+
+
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_summary(materialized_features(spark, data_dir))
 

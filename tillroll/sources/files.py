@@ -8,6 +8,8 @@ parsed by name.  Workbooks and archives are decoded per file inside tasks.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def scan_csv(spark: SparkSession, path: str, null_tokens=exports.MISSING_TOKENS)
         cleaned["InvoiceNo"].alias("InvoiceNo"),
         cleaned["StockCode"].alias("StockCode"),
         cleaned["Description"].alias("Description"),
-        cleaned["Quantity"].try_cast("double").cast("bigint").alias("Quantity"),
+        exports.parse_quantity(cleaned["Quantity"]).alias("Quantity"),
         parse_invoice_date(cleaned["InvoiceDate"]).alias("InvoiceDate"),
         cleaned["UnitPrice"].try_cast("double").alias("UnitPrice"),
         cleaned["CustomerID"].alias("CustomerID"),
@@ -49,15 +51,15 @@ def scan_csv(spark: SparkSession, path: str, null_tokens=exports.MISSING_TOKENS)
 
 
 def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Workbooks (or zips holding one) under ``path``, first sheet, decoded in parallel per file."""
+    """Workbooks (or zips holding one) under ``path``, first sheet, decoded in parallel per file.
+
+    Files that can't be loaded are left out with a warning each; if that is all of them, this fails.
+    """
     files = spark.read.format("binaryFile").load(path).select(
         F.xxhash64("path").alias("file_id"), "path", "content"
     )
-    rejected = exports.validate_export_files(files).where("status = 'rejected'").first()
-    if rejected and rejected["missing"]:
-        raise MissingColumnsError(rejected["missing"])
-    if rejected:
-        raise ValueError(f"can't load {rejected['path']}: {rejected['reason']}")
+    for file in exports.check_accepted(files).toLocalIterator():
+        warnings.warn(f"left out {file['path']}: {file['reason']} {', '.join(file['missing'])}".rstrip(), stacklevel=2)
     return exports.load_transaction_files(files).drop("file_id")
 
 

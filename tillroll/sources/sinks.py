@@ -7,6 +7,8 @@ string, and timestamps carry their seconds and fraction.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,13 +54,31 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return _texts(spark.read.options(**READ_OPTIONS).schema(schema).csv(path), _unescape)
 
 
+def _free_name(spark: SparkSession, name: str) -> None:
+    """Make ``name`` free for a view.
+
+    A temporary view of that name only hides the catalog's, so it is dropped.  A real table keeps its
+    rows under another name, which ends in ``_replaced_`` and a unique part.
+    """
+    while spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "VIEW":
+            return
+        if kind == "TEMPORARY":
+            spark.catalog.dropTempView(name)
+        else:
+            spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:8]}")
+
+
 def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Write ``df`` to the new folder ``path``, point catalog name ``name`` at it and read it back.
 
     The name changes over in one step once all rows are written.  Readers of the earlier
-    rows can finish, because their files stay where they are.
+    rows can finish, because their files stay where they are.  A table or temporary view that
+    has the name gives it up, without losing rows.
     """
     df.write.parquet(path)
+    _free_name(df.sparkSession, name)
     df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
     return df.sparkSession.read.parquet(path)
 
