@@ -7,7 +7,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("invoice_lines", "saved_models", "export_files")
+TABLES = ("invoice_lines", "saved_models", "export_files", "product_categories")
 
 
 def duck_query(data_dir: str, sql: str) -> pd.DataFrame:

@@ -110,3 +110,10 @@ def test_segment_moves_add_up(spark, small_dir):
         for before, month in zip(months, months[1:]):
             left = model[(model.YearMonth == month) & model.FromSegment.notna()].groupby("FromSegment").Customers.sum().to_dict()
             assert left == model[model.YearMonth == before].groupby("ToSegment").Customers.sum().to_dict()
+
+
+def test_comparison_of_two_models(spark):
+    clusters = {1: [0, 0, 1, 1], 2: [0, 0, 1, 2], 3: [5, 5, 4, 4]}
+    rows = [(m, str(i), c, "VIP" if c else "New") for m, found in clusters.items() for i, c in enumerate(found)]
+    got = {(r.ModelA, r.ModelB): tuple(r)[2:] for r in segments.compare_models(spark.createDataFrame(rows, "model_id long, CustomerID string, Cluster int, Segment string")).collect()}
+    assert got == {(1, 2): (4, 1.0, pytest.approx(4 / 7)), (1, 3): (4, 0.5, pytest.approx(1.0)), (2, 3): (4, 0.5, pytest.approx(4 / 7))}

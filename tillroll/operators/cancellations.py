@@ -22,9 +22,9 @@ _PAIR = ("CustomerID", "StockCode")
 _END = "timestamp_ntz'9999-12-31 00:00:00'"
 
 
-def cancelled_lines(raw: DataFrame) -> DataFrame:
-    """Distinct lines of cancellation invoices that take back units of a known customer's product on a known date."""
-    known = F.col("CustomerID").isNotNull() & F.col("StockCode").isNotNull() & F.col("InvoiceDate").isNotNull()
+def cancelled_lines(raw: DataFrame, dated: bool = True) -> DataFrame:
+    """Distinct lines of cancellation invoices that take back units of a known customer's product, ``dated`` ones only."""
+    known = F.col("CustomerID").isNotNull() & F.col("StockCode").isNotNull() & (F.col("InvoiceDate").isNotNull() | F.lit(not dated))
     return drop_duplicate_rows(raw.where(is_cancelled("InvoiceNo") & (F.col("Quantity") < 0) & known))
 
 

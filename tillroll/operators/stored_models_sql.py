@@ -185,3 +185,17 @@ away AS (SELECT l.model_id, l.Segment, l.CustomerID, c.Recency,
          FROM labelled l JOIN ({CUSTOMER_FEATURES_SQL}) c ON c.CustomerID = l.CustomerID)
 SELECT *, Recency - MedianRecency AS DaysPast FROM away WHERE Recency > MedianRecency
 """
+
+COMPARE_STORED_MODELS_SQL = f"""
+WITH labelled AS ({LABEL_SEGMENTS_SQL}),
+pairs AS (SELECT a.model_id AS ModelA, b.model_id AS ModelB, a.Cluster AS a, b.Cluster AS b, a.Segment = b.Segment AS same
+          FROM labelled a JOIN labelled b ON a.CustomerID = b.CustomerID AND a.model_id < b.model_id),
+cells AS (SELECT ModelA, ModelB, a, b, count(*) AS n FROM pairs GROUP BY ALL),
+s AS (SELECT ModelA, ModelB, sum(n * (n - 1) / 2) AS s FROM cells GROUP BY ALL),
+p AS (SELECT ModelA, ModelB, sum(n * (n - 1) / 2) AS p FROM (SELECT ModelA, ModelB, a, sum(n) AS n FROM cells GROUP BY ALL) GROUP BY ALL),
+q AS (SELECT ModelA, ModelB, sum(n * (n - 1) / 2) AS q FROM (SELECT ModelA, ModelB, b, sum(n) AS n FROM cells GROUP BY ALL) GROUP BY ALL),
+t AS (SELECT ModelA, ModelB, count(*) AS n, avg(CAST(same AS INTEGER)) AS same FROM pairs GROUP BY ALL)
+SELECT ModelA, ModelB, n AS Customers, same AS SameSegment,
+       coalesce((s - p * q / (n * (n - 1) / 2)) / nullif((p + q) / 2 - p * q / (n * (n - 1) / 2), 0), 1.0) AS AdjustedRand
+FROM t JOIN s USING (ModelA, ModelB) JOIN p USING (ModelA, ModelB) JOIN q USING (ModelA, ModelB)
+"""

@@ -1,7 +1,7 @@
 """One job per result table, each taking a session and the folder holding the tables.
 
-A table folder holds Parquet tables named ``invoice_lines``, ``saved_models`` and
-``export_files``.  Most jobs build lazy plans, so the caller decides whether to show, write
+A table folder holds Parquet tables named ``invoice_lines``, ``saved_models``, ``product_categories``
+and ``export_files``.  Most jobs build lazy plans, so the caller decides whether to show, write
 or count the result.  Jobs that keep a table write it to a new folder, point the table's
 catalog name at it and return the rows read back.
 """
@@ -23,6 +23,7 @@ from tillroll.operators import (
     history,
     kmeans,
     metrics,
+    products,
     reports,
     scaling,
     scores,
@@ -132,6 +133,17 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(raw_lines(spark, data_dir).where(cleaning.valid_line()))
 
 
+def build_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace table ``products``: name, sales, buyers, selling period and returned units of each product."""
+    raw = raw_lines(spark, data_dir)
+    return _keep(products.product_table(cleaning.clean_transactions(raw), raw), "products")
+
+
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per product category as it was at the time of each sale."""
+    return products.category_revenue(clean_lines(spark, data_dir), read_table(spark, data_dir, "product_categories"))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend of each customer as scores from 1 to 5."""
     return scores.rfm_scores(materialized_features(spark, data_dir))
@@ -326,6 +338,11 @@ def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.label_segments(assigned, names)
 
 
+def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every two stored models group and name the same customers alike."""
+    return segments.compare_models(label_segments(spark, data_dir))
+
+
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_sizes(label_segments(spark, data_dir))
 
