@@ -3,8 +3,9 @@
 K-means with cosine distance, fitted on a sample, gives cell centres; centres close to an
 earlier one are left out, so that a crowd of near copies isn't cut up between cells.  Every
 vector has a home cell and also visits the cells whose border is near.  Of two similar vectors
-on both sides of a border, one is at most half their distance away from it, so they always
-meet, however many cells there are.  Within a cell, cosines are matrix products of blocks of bounded size.
+on both sides of a border, one is at most half as far from it as they are apart across it.  Only
+a small part of a difference in many dimensions points that way: in proportion to 1 over the root
+of their number.  Visits reach four times as far as that, however many cells there are.  Within a cell, cosines are matrix products of blocks of bounded size.
 Equal vectors are compared once, with their number.
 """
 
@@ -27,8 +28,10 @@ SIMILAR = 0.9
 SAMPLE_PER_CENTRE = 50
 #: Centres with a higher cosine to an earlier one are left out.
 CENTRES_APART = 0.8
-#: Half the largest distance of two similar unit vectors, with room for rounding.
-REACH = ((1 - SIMILAR) / 2) ** 0.5 + 1e-6
+#: Largest distance of two similar unit vectors, with room for rounding.
+APART = (2 - 2 * SIMILAR) ** 0.5 + 1e-6
+#: How many usual parts of a difference across a border visits reach.
+DEVIATIONS = 4
 BLOCK = 2048
 
 
@@ -65,6 +68,11 @@ def fit_centres(vectors: DataFrame, count: int) -> np.ndarray:
     return centres[kept]
 
 
+def reach(dims: int) -> float:
+    """How near a cell's border has to be for a visit: half the way across it that similar vectors are apart."""
+    return APART / 2 * min(1.0, DEVIATIONS / dims ** 0.5)
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -78,7 +86,7 @@ def _place(centres: np.ndarray):
                 cosines = _unit(_matrix(part.column("vector"))) @ centres.T
                 home = cosines.argmax(axis=1)
                 apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-                near = cosines.max(axis=1, keepdims=True) - cosines <= REACH * apart
+                near = cosines.max(axis=1, keepdims=True) - cosines <= reach(centres.shape[1]) * apart
                 near[np.arange(len(home)), home] = False
                 cells = [[h, *np.flatnonzero(others).tolist()] for h, others in zip(home.tolist(), near, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cells, pa.list_(pa.int32()))], [*part.schema.names, "cells"])
