@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import checkpoint_root
 from .batches import slices
 
 #: Smallest mean chunk length in bytes, and the number of chunks that a block size is chosen for.
@@ -127,3 +128,23 @@ def _likenesses(one: pd.Series, other: pd.Series) -> pd.Series:
 def likeness_of(one: str, other: str) -> Column:
     """Likeness of two fingerprint columns; null where either is null."""
     return F.pandas_udf(_likenesses, T.DoubleType())(one, other)
+
+
+def compare_versions(versions: DataFrame) -> DataFrame:
+    """How alike each document is to an edited version of it and to another document, by fingerprints alone.
+
+    ``versions`` has doc_id, text, edited and other_id, the doc_id of the other document; no doc_id
+    occurs twice.  Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited and near_other.  A null text counts as empty.  A document whose other_id is missing
+    from ``versions`` has a null near_other.  Texts are read once, and only fingerprints are shuffled.
+    """
+    checkpoint_root(versions.sparkSession)
+    made = add_fingerprints(versions.select("doc_id", "other_id", "text", "edited"), {"text": "fingerprint", "edited": "edited_fingerprint"})
+    length, digest = F.length(F.coalesce("text", F.lit(""))).cast("long"), F.sha2(F.coalesce("edited", F.lit("")), 256)
+    made = made.select("doc_id", "other_id", length.alias("n_chars"), digest.alias("edited_sha256"), "fingerprint", "edited_fingerprint").checkpoint()
+    others = made.select(F.col("doc_id").alias("other_id"), F.col("fingerprint").alias("other_fingerprint"))
+    return made.join(others, "other_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness_of("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness_of("fingerprint", "other_fingerprint").alias("near_other"),
+    )
