@@ -34,8 +34,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the run of other characters after it: no token crosses the end of one.
 _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Bytes, roughly, of the stretches whose ids a task remembers; beyond it the memory starts afresh.
-REMEMBERED_BYTES = 80 << 20
+#: Bytes, at most, of the stretches whose ids a Python worker remembers; beyond it the memory starts afresh.
+REMEMBERED_BYTES = 200 << 20
 #: Bytes that Python needs for a remembered stretch besides its characters and ids.
 ENTRY_BYTES = 160
 #: Text bytes that are encoded at once.
@@ -212,14 +212,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     kept = [f for f in docs.schema.fields if f.name != decoded]
     out = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])])
     # By value, so that executors need not have this package.
-    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": cloudpickle.dumps(vocabulary)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = cloudpickle.loads(shared.value)
-        encode_texts = _encoder(known)
+        # A worker keeps the broadcast value, and so what its encoder remembers, from task to task.
+        kept_here = shared.value
+        if "encoder" not in kept_here:
+            known = cloudpickle.loads(kept_here["vocabulary"])
+            kept_here["encoder"] = _encoder(known), known.tokens.__getitem__
+        encode_texts, token = kept_here["encoder"]
         for batch in slices(batches, text, SLICE_BYTES):
             column = lists(*encode_texts(batch.column(text).to_pylist()))
-            made = [column, _texts(column, known.tokens.__getitem__)] if decoded else [column]
+            made = [column, _texts(column, token)] if decoded else [column]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *made], out.names)
 
     return docs.mapInArrow(run, out)
