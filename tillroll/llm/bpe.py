@@ -35,7 +35,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the run of other characters after it: no token crosses the end of one.
 _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Bytes, at most, of the stretches whose ids a Python worker remembers; beyond it the memory starts afresh.
-REMEMBERED_BYTES = 200 << 20
+REMEMBERED_BYTES = 120 << 20
 #: Bytes that Python needs for a remembered stretch besides its characters and ids.
 ENTRY_BYTES = 160
 #: Text bytes that are encoded at once.
@@ -157,8 +157,7 @@ def _encoder(vocabulary: Vocabulary):
     """A function from texts to all their ids end to end and the number of ids of each."""
     split = regex.compile(SPLIT).findall
     special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
-    known: dict[str, tuple[int, ...]] = {}
-    words: dict[str, tuple[int, ...]] = {}
+    known: dict[str, tuple[int, ...]] = {}  # of stretches and of their words, which may be the same
     held = 0
 
     def stretches(text: str) -> list[str]:
@@ -179,13 +178,14 @@ def _encoder(vocabulary: Vocabulary):
         rows = [stretches(t or "") for t in texts]
         if held > REMEMBERED_BYTES:
             known.clear()
-            words.clear()
             held = 0
         known.update({s: (i,) for s, i in vocabulary.special.items()})
         new = {s: split(s) for s in set(chain.from_iterable(rows)).difference(known)}
-        words.update(vocabulary.encode_words(set(chain.from_iterable(new.values())).difference(words)))
-        known.update({s: words[w[0]] if len(w) == 1 else tuple(chain.from_iterable(map(words.__getitem__, w))) for s, w in new.items()})
-        held += sum(ENTRY_BYTES + len(s) + 8 * len(known[s]) for s in new)
+        made = vocabulary.encode_words(set(chain.from_iterable(new.values())).difference(known))
+        known.update(made)
+        made |= {s: tuple(chain.from_iterable(map(known.__getitem__, w))) for s, w in new.items() if len(w) > 1}
+        known.update(made)
+        held += sum(ENTRY_BYTES + len(s) + 8 * len(ids) for s, ids in made.items())
         ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, row)), np.int32) for row in rows]
         return np.concatenate([np.empty(0, np.int32), *ids]), np.array([len(i) for i in ids])
 
