@@ -57,7 +57,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of each document under a model that learned from six sevenths of them."""
     docs = _documents(spark, data_dir)
     held_out = _in_fold(F.col("doc_id"), 7, 2)
-    return language_model.score(docs, language_model.learn(docs.where(~held_out))).withColumn("held_out", held_out)
+    scored = language_model.score(docs, language_model.learn(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
