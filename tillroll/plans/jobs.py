@@ -24,6 +24,8 @@ from tillroll.operators import (
     kmeans,
     metrics,
     products,
+    recommendations,
+    repeat_purchase,
     reports,
     scaling,
     scores,
@@ -133,6 +135,17 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(raw_lines(spark, data_dir).where(cleaning.valid_line()))
 
 
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each customer that fit what they have bought."""
+    # Repeated lines add nothing to what a customer has bought, so they needn't be removed first.
+    return recommendations.recommend_products(raw_lines(spark, data_dir).where(cleaning.valid_line()))
+
+
+def predict_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance to buy again within 90 days, with a test on known outcomes."""
+    return repeat_purchase.predict_repeat_purchase(clean_lines(spark, data_dir))
+
+
 def build_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace table ``products``: name, sales, buyers, selling period and returned units of each product."""
     raw = raw_lines(spark, data_dir)
