@@ -1,6 +1,8 @@
 """Each corpus operator against a brute-force version on rows made up here, odd ones included."""
 
+import functools
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -149,13 +151,63 @@ def test_language_model_counts_and_held_out_fit(spark):
         assert r.bits_per_byte < 1.2 or r.doc_id >= 200
 
 
-def test_context_tree_gives_probabilities():
-    codes = language_model._coded([[b"abab", b"ab"], [b"ba"]])[0]
-    levels = [np.unique(codes & ((1 << 8 * (d + 1)) - 1), return_counts=True) for d in range(language_model.DEPTH + 1)]
-    tree = language_model.ContextTree.build(levels)
+def plain_context_tree(texts):
+    """Log10 probability of a text by a context tree that follows one decision at a time."""
+    def steps(text):
+        data = b"\n" * language_model.DEPTH + b" ".join(text.encode().lower().split()) + b"\n"
+        for i in range(language_model.DEPTH, len(data)):
+            bits = f"{data[i]:08b}"
+            for k in range(8):
+                yield [(data[i - d:i], bits[:k]) for d in range(language_model.DEPTH + 1)], int(bits[k])
+
+    counts, longer = {}, {}
+    for text in texts:
+        for path, bit in steps(text):
+            for d, node in enumerate(path):
+                counts.setdefault(node, [0, 0])[bit] += 1
+                longer.setdefault(node, set()).update(path[d + 1:d + 2])
+
+    def own(node):
+        zeros, ones = counts[node]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def mixed(node):
+        return np.logaddexp(own(node), sum(map(mixed, longer[node]))) - math.log(2) if longer[node] else own(node)
+
+    def one(path):
+        node = path[0]
+        if node not in counts:
+            return 0.5
+        estimate = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+        if len(path) == 1 or path[1] not in counts:
+            return estimate
+        weight = math.exp(own(node) - math.log(2) - mixed(node))
+        return weight * estimate + (1 - weight) * one(path[1:])
+
+    return lambda text: sum(math.log10(one(path) if bit else 1 - one(path)) for path, bit in steps(text))
+
+
+@pytest.mark.parametrize("common", [1, 300, language_model.COMMON_CODES])
+def test_language_model_equals_a_plain_context_tree(spark, monkeypatch, common):
+    """Whether contexts are common or rare, and however the branches are cut."""
+    monkeypatch.setattr(language_model, "COMMON_CODES", common)
+    rng = random.Random(3)
+    texts = {i: " ".join(rng.choices(["the", "then", "Cat", "cattle", "sat", "süß", "日本", "x" * 30], k=rng.randrange(12))) for i in range(40)}
+    train = {i: t for i, t in texts.items() if i % 4}
+    plain = plain_context_tree(train.values())
+    found = language_model.score(frame(spark, texts | {90: None, 91: "never seen 0123"}), language_model.learn(frame(spark, train))).collect()
+    assert len(found) == 42
+    for r in found:
+        assert r.score == pytest.approx(plain({90: "", 91: "never seen 0123"}.get(r.doc_id, texts.get(r.doc_id))))
+
+
+def test_coded_byte_probabilities_add_up_to_one(spark):
+    model = language_model.learn(frame(spark, {1: "abab ab", 2: "ba"}))
+    codes = language_model._coded([[b"abab", b"ab"]])[0]
     for context in (codes[3], codes[0], 77 << 8):
-        every = (int(context) >> 8 << 8) + np.arange(256)
-        assert (10 ** tree.log10(every)).sum() == pytest.approx(1)
+        every = spark.range(256).select((F.lit(int(context) >> 8 << 8) + F.col("id")).alias("key"))
+        assert model.log10(every).agg(F.sum(F.pow(F.lit(10.0), "fit"))).first()[0] == pytest.approx(1)
 
 
 def test_untrained_language_model(spark, docs):

@@ -6,9 +6,11 @@ estimate turns them into a probability.  Context-tree weighting mixes the estima
 depths: a node's weight is how much better its own counts explain the corpus than those of
 its longer contexts do.  The result is a code length for each byte.
 
-Counting runs over the whole training corpus.  The tree that goes to every task has a size
-bound: a context gets a node when at least one in CONTEXTS bytes of the corpus follows it,
-so each depth has at most CONTEXTS of them; the bytes of rarer contexts are pooled.
+Every context of the training corpus takes part, so the model grows with the corpus.  The tree is
+cut into branches, one for each three bytes before: a task weighs the longer contexts of a branch
+by itself, and only the contexts of up to two bytes, at most 65,536, come together on the driver.
+Coded bytes that are common have their probabilities at hand in every task; the others are looked
+up by a join with the branches.
 """
 
 from __future__ import annotations
@@ -26,7 +28,12 @@ from ..config import checkpoint_root
 from .batches import id_and_text, lists, slices
 
 DEPTH = 5
-CONTEXTS = 1 << 19
+#: Length of the context that a branch of the tree starts with: at most 256 ** 3 coded bytes share one.
+BRANCH = 3
+#: Coded bytes that a task weighs at once, unless a single branch has more.
+AT_ONCE = 250_000
+#: Coded bytes at least this frequent, in one of so many, are looked up in every task: as many at most.
+COMMON_CODES = 1 << 22
 #: Words at least this frequent, in one of so many tokens, are looked up in every task: as many at most.
 COMMON_WORDS = 1_000_000
 #: Distinct keys that a task counts before it passes the counts on.
@@ -102,82 +109,110 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-@dataclass
-class ContextTree:
-    """For each depth, sorted nodes (context << 8 | decision) and the mixed probability of a one there."""
-
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-    seen: np.ndarray | None = None
-    """Coded bytes that the deepest contexts have seen, sorted, and their log10 probabilities."""
-    fits: np.ndarray | None = None
-
-    @classmethod
-    def build(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """From each depth's codes (context << 8 | byte) and counts."""
-        nodes, zeros, ones = [], [], []
-        for codes, counts in levels:
-            keys, bits = [], []
-            for k in range(8):
-                keys.append((codes >> 8 << 8) | 1 << k | (codes & 255) >> (8 - k))
-                bits.append(codes >> (7 - k) & 1)
-            found, at = np.unique(np.concatenate(keys), return_inverse=True)
-            bits, n = np.concatenate(bits), np.tile(counts, 8)
-            nodes.append(found)
-            zeros.append(np.bincount(at, n * (1 - bits), len(found)))
-            ones.append(np.bincount(at, n * bits, len(found)))
-        own = [_log_kt(z, o) for z, o in zip(zeros, ones, strict=True)]
-        above = [None] + [np.searchsorted(nodes[d - 1], cls._shorter(nodes[d], d - 1)) for d in range(1, len(nodes))]
-        weight, mixed = [np.ones(len(n)) for n in nodes], own[-1]
-        for d in range(len(nodes) - 2, -1, -1):
-            sums = [np.bincount(above[d + 1], x, len(nodes[d])) for x in (mixed, zeros[d + 1], ones[d + 1], np.ones(len(mixed)))]
-            longer = sums[0] + _log_kt(zeros[d] - sums[1], ones[d] - sums[2])  # with the pooled rare contexts
-            split = sums[3] > 0
-            mixed = np.where(split, np.logaddexp(own[d], longer) - np.log(2), own[d])
-            weight[d] = np.where(split, np.exp(own[d] - np.log(2) - mixed), 1.0)
-        # From the root down: what shorter contexts have said, and the weight left for longer ones.
-        said, left, final = np.zeros(len(nodes[0])), np.ones(len(nodes[0])), []
-        for d in range(len(nodes)):
-            if d:
-                said, left = said[above[d]], left[above[d]]
-            estimate = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1.0)
-            final.append(said + left * estimate)
-            said, left = said + left * weight[d] * estimate, left * (1 - weight[d])
-        tree, seen = cls(nodes, final), np.sort(levels[-1][0])
-        return cls(nodes, final, seen, tree._walk(seen))
-
-    @staticmethod
-    def _shorter(nodes: np.ndarray, depth: int) -> np.ndarray:
-        return nodes & ((1 << 8 * (depth + 1)) - 1)
-
-    def log10(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probability of each coded byte."""
-        at = np.minimum(np.searchsorted(self.seen, codes), len(self.seen) - 1)
-        total, new = self.fits[at], np.flatnonzero(self.seen[at] != codes)
-        total[new] = self._walk(codes[new])
-        return total
-
-    def _walk(self, codes: np.ndarray) -> np.ndarray:
-        """The same, decision by decision, each one at the longest context known."""
-        total = np.zeros(len(codes))
-        for k in range(8):
-            node, bit = (codes >> 8 << 8) | 1 << k | (codes & 255) >> (8 - k), codes >> (7 - k) & 1
-            chance, rest = np.full(len(codes), 0.5), np.arange(len(codes))
-            for d in range(len(self.nodes) - 1, -1, -1):
-                wanted = self._shorter(node[rest], d)
-                at = np.minimum(np.searchsorted(self.nodes[d], wanted), len(self.nodes[d]) - 1)
-                known = self.nodes[d][at] == wanted
-                chance[rest[known]] = self.ones[d][at[known]]
-                rest = rest[~known]
-                if not len(rest):
-                    break
-            total += np.log10(np.where(bit == 1, chance, 1 - chance))
-        return total
+def _shorter(codes: np.ndarray, depth: int) -> np.ndarray:
+    """Coded bytes, or nodes, with only ``depth`` bytes of their context."""
+    return codes & ((1 << 8 * (depth + 1)) - 1)
+
+
+def _decisions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The node (context << 8 | bits so far) and the outcome of each byte's eight decisions, a row for each decision."""
+    k = np.arange(8)[:, None]
+    return (codes >> 8 << 8) | 1 << k | (codes & 255) >> (8 - k), codes >> (7 - k) & 1
+
+
+def _count(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted nodes of the coded bytes, with their zeros and ones."""
+    nodes, bits = _decisions(codes)
+    found, at = np.unique(nodes.ravel(), return_inverse=True)
+    return found, np.bincount(at, (n * (1 - bits)).ravel()), np.bincount(at, (n * bits).ravel())
+
+
+class Contexts:
+    """The nodes of some ``depths`` in a row, weighed against each other.
+
+    ``nodes``, ``zeros`` and ``ones`` are those of the last depth, and ``longer`` the log
+    probability that still longer contexts give to the same counts, if there are any.
+    """
+
+    def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, depths: range, longer: np.ndarray | None = None):
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        """For each depth: nodes, estimates of a one, and the weights of these against longer contexts."""
+        self.above: list[np.ndarray] = []
+        """For each depth but the first: where the level above has a node's shorter context."""
+        for depth in reversed(depths):
+            own = _log_kt(zeros, ones)
+            mixed = own if longer is None else np.logaddexp(own, longer) - np.log(2)
+            weight = np.ones(len(own)) if longer is None else np.exp(own - np.log(2) - mixed)
+            self.levels.insert(0, (nodes, (ones + 0.5) / (zeros + ones + 1.0), weight))
+            self.evidence = nodes, mixed, zeros, ones
+            if depth > depths.start:
+                nodes, at = np.unique(_shorter(nodes, depth - 1), return_inverse=True)
+                longer, zeros, ones = (np.bincount(at, x) for x in (mixed, zeros, ones))
+                self.above.insert(0, at)
+
+    def chances(self, said: np.ndarray, left: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+        """Each depth's nodes with the mixed probability of a one there.
+
+        ``said`` is what shorter contexts add to it at the nodes of the first depth, and ``left``
+        the weight that they leave; both are returned for what follows the last depth.
+        """
+        found = []
+        for i, (nodes, estimate, weight) in enumerate(self.levels):
+            if i:
+                said, left = said[self.above[i - 1]], left[self.above[i - 1]]
+            found.append((nodes, said + left * estimate))
+            said, left = said + left * weight * estimate, left * (1 - weight)
+        return found, said, left
+
+
+def _log10(codes: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Log10 probability of coded bytes, each decision at the longest context known; ``levels`` start with the empty one."""
+    nodes, bits = _decisions(codes)
+    chance = np.full(nodes.shape, 0.5)
+    for depth, (known, ones) in enumerate(levels):
+        wanted = _shorter(nodes, depth)
+        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        chance = np.where(known[at] == wanted, ones[at], chance)
+    return np.log10(np.where(bits == 1, chance, 1 - chance)).sum(axis=0)
+
+
+def _by_branch(codes: DataFrame) -> DataFrame:
+    branch = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * BRANCH) - 1))
+    return codes.select(branch.alias("branch"), "key", "n").repartition("branch").sortWithinPartitions("branch")
+
+
+def _whole_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of sorted branches, some whole branches at a time."""
+    kept, rows, limit = [], 0, AT_ONCE
+    for batch in batches:
+        kept.append([c.to_numpy() for c in batch.columns])
+        rows += batch.num_rows
+        if rows > limit:
+            branch, key, n = (np.concatenate(x) for x in zip(*kept, strict=True))
+            cut = np.searchsorted(branch, branch[-1])
+            if cut:
+                yield key[:cut], n[:cut]
+            kept, rows = [[branch[cut:], key[cut:], n[cut:]]], len(key) - cut
+            limit = max(AT_ONCE, 2 * rows)
+    if rows:
+        _, key, n = (np.concatenate(x) for x in zip(*kept, strict=True))
+        yield key, n
+
+
+def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the branches say together about the nodes that they hang from."""
+    for key, n in _whole_branches(batches):
+        nodes, *sums = Contexts(*_count(key, n), range(BRANCH, DEPTH + 1)).evidence
+        found, at = np.unique(_shorter(nodes, BRANCH - 1), return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(np.bincount(at, x)) for x in sums)], ["node", "longer", "zeros", "ones"])
 
 
 @dataclass
 class LanguageModel:
-    tree: ContextTree | None
+    grams: DataFrame
+    """Counts ``n`` of coded training bytes ``key``."""
+    stem: tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray] | None
+    """Probabilities for contexts shorter than a branch's, and what they leave to the branches."""
     words: DataFrame
     """Counts ``n`` of training tokens by their hash ``key``."""
     tokens: int
@@ -185,27 +220,43 @@ class LanguageModel:
     common: tuple[np.ndarray, np.ndarray]
     """Hashes and counts of the common words, sorted by hash."""
 
+    def log10(self, asked: DataFrame) -> DataFrame:
+        """Log10 probability ``fit`` of each coded byte in column ``key`` of ``asked``."""
+        shared = asked.sparkSession.sparkContext.broadcast(self.stem)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            stem, said, left = shared.value
+            for key, n in _whole_branches(batches):
+                wanted, known = key[n == 0], n > 0
+                if not len(wanted):
+                    continue
+                levels = stem
+                if known.any():
+                    tree = Contexts(*_count(key[known], n[known]), range(BRANCH, DEPTH + 1))
+                    at = np.searchsorted(stem[-1][0], _shorter(tree.levels[0][0], BRANCH - 1))
+                    levels = stem + tree.chances(said[at], left[at])[0]
+                yield pa.RecordBatch.from_arrays([pa.array(wanted), pa.array(_log10(wanted, levels))], ["key", "fit"])
+
+        return _by_branch(self.grams.unionByName(asked.select("key", F.lit(0).cast("long").alias("n")))).mapInArrow(run, "key long, fit double")
+
 
 def _columns(df: DataFrame) -> list[np.ndarray]:
     return [c.to_numpy() for c in df.toArrow().columns]
 
 
 def learn(docs: DataFrame) -> LanguageModel:
-    """Count the bytes and words of all ``docs`` and build the context tree."""
+    """Count the bytes and words of all ``docs`` and weigh the short contexts."""
     checkpoint_root(docs.sparkSession)
     counts = id_and_text(docs, as_bytes=True).select("text").mapInArrow(_tally, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(F.sum("n").alias("n")).checkpoint()
     words, grams = (counts.where(c).select("key", "n") for c in ("is_word", "not is_word"))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    if not tokens:
-        return LanguageModel(None, words, 0, 0, (np.empty(0, np.int64), np.empty(0, np.int64)))
-    size = grams.agg(F.sum("n")).first()[0]
-    at_depth = [F.col("key").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)) for d in range(DEPTH + 1)]
-    followed = grams.select(F.posexplode(F.array(*at_depth)).alias("depth", "code"), "n").groupBy("depth", "code").agg(F.sum("n").alias("n"))
-    contexts = followed.groupBy("depth", F.shiftright("code", 8).alias("context")).agg(F.sum("n").alias("total"), F.collect_list(F.struct("code", "n")).alias("next"))  # at most 256 a context
-    depth, code, n = _columns(contexts.where(F.col("total") >= size / CONTEXTS).select("depth", F.explode("next").alias("next")).select("depth", "next.code", "next.n"))
-    levels = [(code[depth == d], n[depth == d]) for d in range(DEPTH + 1)]
     common = _columns(words.where(F.col("n") >= tokens / COMMON_WORDS).orderBy("key"))
-    return LanguageModel(ContextTree.build([x for x in levels if len(x[0])]), words, tokens, distinct, (common[0], common[1]))
+    stem = None
+    if tokens:
+        sums = _by_branch(grams).mapInArrow(_evidence, "node long, longer double, zeros double, ones double").groupBy("node").agg(*[F.sum(c).alias(c) for c in ("longer", "zeros", "ones")])
+        nodes, longer, zeros, ones = _columns(sums.orderBy("node"))
+        stem = Contexts(nodes, zeros, ones, range(BRANCH), longer).chances(np.zeros(1), np.ones(1))
+    return LanguageModel(grams, stem, words, tokens, distinct, (common[0], common[1]))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -217,38 +268,56 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     probability 1/256.  Rows are scored one by one, repeated ones too; other columns are not used.
     """
     checkpoint_root(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((model.tree and (model.tree.nodes, model.tree.ones, model.tree.seen, model.tree.fits), *model.common))
-    total = model.tokens + model.distinct + 1
+    codes, fits = np.empty(0, np.int64), np.empty(0)
+    if model.tokens:
+        often = F.col("n") * COMMON_CODES >= model.grams.select(F.sum("n")).first()[0]
+        codes, fits = _columns(model.log10(model.grams.where(often)).orderBy("key"))
+    shared = docs.sparkSession.sparkContext.broadcast(((codes, fits), model.common))
+    total, trained = model.tokens + model.distinct + 1, model.tokens > 0
+
+    def look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray], missing: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's value, and whether the table has it."""
+        known, values = table
+        if not len(known):
+            return np.full(len(keys), missing), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        found = known[at] == keys
+        return np.where(found, values[at], missing), found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, common, counts = shared.value
-        tree = ContextTree(*arrays) if arrays else None
-        counts = np.append(counts, 0)
+        common_codes, common_words = shared.value
         for batch in slices(batches, limit=2 << 20):
             texts = [_words(t) for t in batch.column("text").to_pylist()]
             codes, starts = _coded(texts)
-            codes, at = np.unique(codes, return_inverse=True)
-            fit = np.add.reduceat((tree.log10(codes) if tree else np.full(len(codes), -np.log10(256)))[at], starts)
+            n_bytes = np.diff(np.append(starts, len(codes)))
+            different, at = np.unique(codes, return_inverse=True)
+            fit, known = (x[at] for x in look_up(different, common_codes, 0.0 if trained else -np.log10(256)))
+            known |= not trained
             hashes, sizes = _word_hashes(texts), np.array([len(w) + 1 for w in texts])
             firsts = np.cumsum(sizes) - sizes
-            place = np.searchsorted(common, hashes)
-            place = np.where(np.append(common, 0)[place] == hashes, place, len(common)) if len(common) else np.zeros(len(hashes), int)
-            found = place < len(common)
-            base = np.add.reduceat(np.where(found, np.log10((counts[place] + 1) / total), 0.0), firsts)
+            count, found = look_up(hashes, common_words, 0)
+            base = np.add.reduceat(np.where(found, np.log10((count + 1) / total), 0.0), firsts)
             n_found = np.add.reduceat(found, firsts, dtype=np.int64)
+            n_known = np.add.reduceat(known, starts, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, (sizes, np.diff(np.append(starts, len(at))), fit, base, n_found)), lists(hashes[~found], sizes - n_found)],
-                ["doc_id", "n_tokens", "n_bytes", "score", "base", "n_common", "rare"],
+                [batch.column("doc_id"), *map(pa.array, (sizes, n_bytes, np.add.reduceat(fit, starts), base, n_found)), lists(hashes[~found], sizes - n_found), lists(codes[~known], n_bytes - n_known)],
+                ["doc_id", "n_tokens", "n_bytes", "fit", "base", "n_common", "rare_words", "rare_codes"],
             )
 
-    columns = "doc_id long, n_tokens long, n_bytes long, score double, base double, n_common long, rare array<long>"
+    columns = "doc_id long, n_tokens long, n_bytes long, fit double, base double, n_common long, rare_words array<long>, rare_codes array<long>"
     # The row numbers are written with the rows, so they stay what they are.
     scored = id_and_text(docs, as_bytes=True).mapInArrow(run, columns).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare = (
-        scored.select("row", F.explode("rare").alias("key")).join(model.words, "key", "left").groupBy("row")
-        .agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total)))).alias("rest"), F.count("n").alias("n_rest"))
+    words, grams = (scored.select("row", F.lit(w).alias("is_word"), F.explode(c).alias("key")) for w, c in ((True, "rare_words"), (False, "rare_codes")))
+    facts = model.words.select(F.lit(True).alias("is_word"), "key", F.log10((F.col("n") + 1) / F.lit(float(total))).alias("value"))
+    if trained:
+        facts = facts.unionByName(model.log10(grams.select("key").distinct()).select(F.lit(False).alias("is_word"), "key", F.col("fit").alias("value")))
+    unseen = F.log10(F.lit(1.0 / total))
+    rest = words.unionByName(grams).join(facts, ["is_word", "key"], "left").groupBy("row").agg(
+        F.sum(F.when(F.col("is_word"), F.coalesce("value", unseen))).alias("rest"), F.count(F.when(F.col("is_word"), F.col("value"))).alias("n_rest"),
+        F.sum(F.when(~F.col("is_word"), F.col("value"))).alias("rest_fit"),
     )
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rest", F.lit(0))).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score", (-F.col("score") / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"),
+    fit, none = F.col("fit") + F.coalesce("rest_fit", F.lit(0.0)), F.lit(0)
+    return scored.join(rest, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rest", none)).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), fit.alias("score"), (-fit / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
