@@ -239,12 +239,16 @@ def test_a_language_of_few_distinct_texts_is_learned(spark):
     assert all((learned[lang] == once[lang]).all() for lang in once)
 
 
-def test_mixing_meets_the_targets(spark):
+@pytest.mark.parametrize("few", [0, mixing.FEW_CELLS])
+def test_mixing_meets_the_targets(spark, monkeypatch, few):
+    """Whether the cells are raked in one task or spread over several."""
+    monkeypatch.setattr(mixing, "FEW_CELLS", few)
     rng = random.Random(3)
     rows = [(i, "word " * rng.randint(1, 9), rng.choice(["a", "a", "a", "b", None]), rng.choice(["en", "de"]), rng.choice(["x", "y"])) for i in range(3000)] + [(1, None, "a", "en", "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string").withColumn("cell_source", F.lit("extra"))
     got = mixing.calibrate(docs, {"source": {"a": 0.5, "b": 0.5}}, power=0.5).toPandas()
     assert len(got) == len(rows)
+    assert got.raked.all() and (got.cell_source == "extra").all()
     expected = got.assign(t=got.tokens * got.probability).groupby(got.source.fillna("none")).t.sum()
     assert (expected / expected.sum()).to_dict() == pytest.approx({"a": 0.5, "b": 0.5, "none": 0.0}, abs=1e-4)
     langs = got.groupby("lang").tokens.sum() ** 0.5
@@ -259,6 +263,7 @@ def test_mixing_keeps_a_language_that_fills_a_source(spark):
     cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
     got = mixing.rake(cells).toPandas()
     assert got.weight.sum() == pytest.approx(1)
+    assert not got.raked.any()
     assert (got.weight / got.tokens).min() > 0.4 * (got.weight / got.tokens).max()
     with pytest.raises(ValueError, match="source, lang"):
         mixing.rake(cells, {"source": {"a": 0.5, "b": 0.25, "c": 0.25}, "lang": {"de": 0.2, "1": 0.8}})

@@ -72,7 +72,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a sample of half the tokens with flattened source, language and form shares keeps."""
     docs = _documents(spark, data_dir).withColumn("topic", mixing.text_form(F.col("text")))
-    return mixing.calibrate(docs, share=0.5).select("doc_id", "source", "lang", "topic", "tokens", "probability", "kept")
+    return mixing.calibrate(docs, share=0.5).select("doc_id", "source", "lang", "topic", "tokens", "probability", "kept", "raked")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
