@@ -39,7 +39,7 @@ REMEMBERED_BYTES = 120 << 20
 #: Bytes that Python needs for a remembered stretch besides its characters and ids.
 ENTRY_BYTES = 160
 #: Text bytes that are encoded at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def _byte_letters() -> dict[str, int]:

@@ -151,7 +151,7 @@ def identify(docs: DataFrame, likelihoods: dict[str, np.ndarray]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in slices(batches, limit=2 << 20):
+        for batch in slices(batches, limit=1 << 19):
             judged = np.flatnonzero(batch.column("lettered").to_numpy(zero_copy_only=False)) if names else np.empty(0, int)
             pred, score, languages = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), [{}] * batch.num_rows
             if len(judged):
