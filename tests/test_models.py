@@ -83,6 +83,21 @@ def test_groups_with_the_same_vectors(spark):
     assert dict(metrics.silhouette(points, block_size=4, same_vectors=True).collect()) == pytest.approx(apart)
 
 
+def test_silhouette_sends_points_to_few_tasks():
+    assert metrics.block_count(100) == 1
+    assert metrics.block_count(320_000) <= 12
+    assert metrics.block_count(2_000_000) <= 12
+
+
+def test_silhouette_of_equal_and_distant_points(spark):
+    """Equal points are at distance zero, also when they lie far from the origin."""
+    at = [(1e6, 0)] * 3 + [(1e6 + 1, 1)] * 3 + [(1e6 + 1, 0)]
+    rows = [(1, str(i), [x, 1e6], label) for i, (x, label) in enumerate(at)]
+    got = metrics.silhouette(spark.createDataFrame(rows, metrics.POINT_SCHEMA)).first()["silhouette"]
+    a = 1 / 3
+    assert got == pytest.approx((3 * (1 - a) + 3 * (0.75 - 0) / 0.75 - 1) / 7)
+
+
 def test_sampled_silhouette(spark):
     """Two far groups of equal points score 1 each, so any sample does; it's the same one each time."""
     rows = [(1, str(i), [float(i % 2 * 100)], i % 2) for i in range(50)]
