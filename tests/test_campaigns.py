@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,19 @@ def test_recommends_what_buyers_of_the_same_product_bought(spark):
     assert [tuple(r) for r in recommendations.recommend_products(clean).collect()] == [("y", 1, "Q", pytest.approx(1 / math.sqrt(2)))]
 
 
+def test_many_groups_of_customers_give_the_same_recommendations(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(recommendations, "CUSTOMER_BLOCKS", 0.05)
+    found = recommendations.recommend_products(jobs.clean_lines(spark, small_dir), block=200)
+    assert_same_rows(found, duck_query(small_dir, recommendations.RECOMMEND_PRODUCTS_SQL))
+
+
+def test_only_the_best_scores_leave_a_block():
+    bought = pa.table({"CustomerID": ["x"], "product": ["P"]})
+    likeness = pa.table({"row": ["P"] * 50, "column": [f"Q{i}" for i in range(50)], "value": [i / 50 for i in range(50)]})
+    found = recommendations._candidates(bought, likeness)
+    assert sorted(found["column"].to_pylist()) == [f"Q{i}" for i in range(40, 50)]
+
+
 def test_small_blocks_give_the_same_recommendations(spark, small_dir):
     found = recommendations.recommend_products(jobs.clean_lines(spark, small_dir), block=150)
     assert_same_rows(found, duck_query(small_dir, recommendations.RECOMMEND_PRODUCTS_SQL))
