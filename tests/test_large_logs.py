@@ -28,3 +28,8 @@ def test_a_session_keeps_its_own_read_size(spark, lines_dir):
     session.conf.set(READ_SIZE_KEY, "64m")
     load_raw_lines(session, lines_dir)
     assert session.conf.get(READ_SIZE_KEY) == "64m"
+
+
+def test_csv_folders_are_compressed(spark, tmp_path):
+    sinks.write_csv(spark.range(10_000).selectExpr("'the same text' AS text").coalesce(1), str(tmp_path / "out"))
+    assert sum(part.stat().st_size for part in (tmp_path / "out").glob("part-*")) < 10_000

@@ -2,7 +2,8 @@
 
 CSV output keeps every value readable back exactly: leading and trailing blanks are
 kept, null is written as ``\\N`` while empty text is written as a quoted empty
-string, and timestamps carry their seconds and fraction.
+string, and timestamps carry their seconds and fraction.  The files are gzipped, because
+plain text takes many times the room of the tables it comes from.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 # Empty text is written as a quoted empty field and read back as empty text.
-WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "compression": "gzip"}
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
 
