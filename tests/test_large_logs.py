@@ -33,3 +33,13 @@ def test_a_session_keeps_its_own_read_size(spark, lines_dir):
 def test_csv_folders_are_compressed(spark, tmp_path):
     sinks.write_csv(spark.range(10_000).selectExpr("'the same text' AS text").coalesce(1), str(tmp_path / "out"))
     assert sum(part.stat().st_size for part in (tmp_path / "out").glob("part-*")) < 10_000
+
+
+def test_distances_are_summed_by_cluster():
+    left, right = np.random.default_rng(3).normal(size=(2, 300, 4))
+    kind_left, kind_right = np.repeat([0, 1, 2], 100), np.repeat([1, 2], 150)
+    clusters = np.array([[1, 0, 1, 0], [1, 0, 0, 1], [0, 1, 0, 1]], dtype=float)  # two clusterings of three kinds
+    apart = np.sqrt(((left[:, None] - right) ** 2).sum(axis=2))
+    to_left, to_right = metrics._distance_sums(left, right, kind_left, kind_right, clusters)
+    np.testing.assert_allclose(to_left, apart.T @ clusters[kind_left])
+    np.testing.assert_allclose(to_right, apart @ clusters[kind_right])
