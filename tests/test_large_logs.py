@@ -43,3 +43,11 @@ def test_distances_are_summed_by_cluster():
     to_left, to_right = metrics._distance_sums(left, right, kind_left, kind_right, clusters)
     np.testing.assert_allclose(to_left, apart.T @ clusters[kind_left])
     np.testing.assert_allclose(to_right, apart @ clusters[kind_right])
+
+
+def test_round_trip_builds_features_once(spark, small_dir, monkeypatch):
+    built = []
+    build = features.build_customer_features
+    monkeypatch.setattr(features, "build_customer_features", lambda *tables: built.append(1) or build(*tables))
+    assert not jobs.persist_model_round_trip(spark, small_dir).isEmpty()
+    assert len(built) == 1
