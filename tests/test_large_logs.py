@@ -1,10 +1,13 @@
 """What keeps memory, disk and time low on large logs."""
 
+import datetime as dt
+import re
+
 import numpy as np
 import pytest
 
 from tillroll.config import READ_SIZE, READ_SIZE_KEY
-from tillroll.operators import features, metrics
+from tillroll.operators import audit, cleaning, features, metrics
 from tillroll.plans import jobs
 from tillroll.schema import RAW_SCHEMA
 from tillroll.sources import sinks
@@ -30,6 +33,22 @@ def test_a_session_keeps_its_own_read_size(spark, lines_dir):
     assert session.conf.get(READ_SIZE_KEY) == "64m"
 
 
+@pytest.mark.parametrize("build", [
+    cleaning.clean_transactions,
+])
+def test_lines_are_spread_before_they_are_grouped(spark, lines_dir, build, capsys):
+    build(load_raw_lines(spark, lines_dir)).explain()
+    below_shuffles = [part for part in capsys.readouterr().out.split("Exchange") if "FileScan" in part]
+    assert below_shuffles and not any(re.search(r"Aggregate\(keys=\[[^]]*Description", part) for part in below_shuffles)
+
+
+def test_equal_lines_meet_whatever_the_sign_of_a_zero_price(spark):
+    line = ("1", "A", "MUG", 2, dt.datetime(2024, 1, 1), 0.0, "001", "UK")
+    lines = spark.createDataFrame([line, (*line[:5], -0.0, *line[6:]), (None,) * 8, (None,) * 8], RAW_SCHEMA).repartition(4)
+    assert cleaning.drop_duplicate_rows(lines).count() == 2
+    assert audit.audit_duplicate_rows(lines).first()[0] == 2
+
+
 def test_csv_folders_are_compressed(spark, tmp_path):
     sinks.write_csv(spark.range(10_000).selectExpr("'the same text' AS text").coalesce(1), str(tmp_path / "out"))
     assert sum(part.stat().st_size for part in (tmp_path / "out").glob("part-*")) < 10_000
