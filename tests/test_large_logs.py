@@ -34,7 +34,7 @@ def test_a_session_keeps_its_own_read_size(spark, lines_dir):
 
 
 @pytest.mark.parametrize("build", [
-    cleaning.clean_transactions, cleaning.cleaning_funnel,
+    cleaning.clean_transactions, cleaning.cleaning_funnel, audit.audit_duplicate_rows,
 ])
 def test_lines_are_spread_before_they_are_grouped(spark, lines_dir, build, capsys):
     build(load_raw_lines(spark, lines_dir)).explain()
