@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -78,3 +79,16 @@ def test_refresh_after_a_stop_inside_a_batch(spark, tmp_path, monkeypatch):
     assert sorted(got.collect()) == expected == sorted(spark.table("customers").collect())
     assert spark.read.parquet(f"{state}/raw").count() == len(LINES)
     assert sorted(spark.read.parquet(f"{state}/transactions").collect()) == sorted(clean.collect())
+
+
+def test_close_repeats_stay_out_of_the_state_store():
+    rows = [("001", "1"), ("001", "1"), (None, "1"), ("002", None), (None, "1"), ("001", "1")]
+    batch = pa.RecordBatch.from_pylist([{"CustomerID": c, "InvoiceNo": i} for c, i in rows])
+    kept = [tuple(row.values()) for part in streaming._without_close_repeats(iter([batch])) for row in part.to_pylist()]
+    assert len(kept) == 3 and set(kept) == set(rows)
+
+
+def test_stores_save_changes_and_count_no_rows(spark):
+    session = spark.newSession()
+    streaming.use_disk_backed_state(session)
+    assert {key: session.conf.get(key) for key in streaming.ROCKSDB_SETTINGS} == streaming.ROCKSDB_SETTINGS
