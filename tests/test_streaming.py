@@ -92,3 +92,15 @@ def test_stores_save_changes_and_count_no_rows(spark):
     session = spark.newSession()
     streaming.use_disk_backed_state(session)
     assert {key: session.conf.get(key) for key in streaming.ROCKSDB_SETTINGS} == streaming.ROCKSDB_SETTINGS
+
+
+def test_customer_totals_keep_a_state_row_per_order(spark, tmp_path):
+    """Made-up lines: one order in two batches, with a repeated line, and a product bought in two orders."""
+    landing, out, ck = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+    _land(spark, landing, LINES[:2])
+    streaming.stream_customer_features(spark, landing, out, ck)
+    _land(spark, landing, [LINES[0], ("1", "D", "CUP", 1, T0, 3.0, "001", "UK", T0), ("5", "A", "MUG", 1, T0, 2.5, "001", "UK", T0)])
+    row = streaming.stream_customer_features(spark, landing, out, ck).first()
+    assert (row.Frequency, row.UniqueProducts, row.Monetary) == (2, 3, pytest.approx(20.5))
+    stores = {path.parent.parent.name for path in (tmp_path / "ck" / "state").glob("*/*/*")}
+    assert stores == {"0"}  # a single stateful step, which groups lines by order
