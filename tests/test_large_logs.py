@@ -42,6 +42,14 @@ def test_lines_are_spread_before_they_are_grouped(spark, lines_dir, build, capsy
     assert below_shuffles and not any(re.search(r"Aggregate\(keys=\[[^]]*Description", part) for part in below_shuffles)
 
 
+def test_monthly_customers_are_scored_once(spark, small_dir, capsys):
+    moves = jobs.segment_migration(spark, small_dir)
+    moves.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert not moves.isEmpty()
+
+
 def test_equal_lines_meet_whatever_the_sign_of_a_zero_price(spark):
     line = ("1", "A", "MUG", 2, dt.datetime(2024, 1, 1), 0.0, "001", "UK")
     lines = spark.createDataFrame([line, (*line[:5], -0.0, *line[6:]), (None,) * 8, (None,) * 8], RAW_SCHEMA).repartition(4)

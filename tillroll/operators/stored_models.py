@@ -55,12 +55,16 @@ def scored_customers(customers: DataFrame, models: DataFrame, features: tuple[st
         lambda f, i: (F.element_at("__values", f) - F.col("scaler_center")[i]) / F.col("scaler_scale")[i],
     )
     with_vec = joined.select("model_id", "CustomerID", vec.alias("vec"), "centres")
-    best = F.array_min(
-        F.transform(
-            "centres",
-            lambda c: F.struct(squared_distance(F.col("vec"), c["centroid"]).alias("d2"), c["Cluster"].alias("Cluster")),
-        )
-    )
+    # A lambda's variable holds the vector, which would otherwise be computed again for each centroid.
+    best = F.transform(
+        F.array("vec"),
+        lambda v: F.array_min(
+            F.transform(
+                "centres",
+                lambda c: F.struct(squared_distance(v, c["centroid"]).alias("d2"), c["Cluster"].alias("Cluster")),
+            )
+        ),
+    )[0]
     return with_vec.select(
         "model_id",
         "CustomerID",
